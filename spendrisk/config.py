@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -159,3 +160,18 @@ class Settings:
     forest: Forest = Forest()
     tiers: Tiers = Tiers()
     nudges: Mapping[str, Nudge] = field(default_factory=lambda: dict(DEFAULT_NUDGES))
+
+    @classmethod
+    def from_toml(cls, text: str) -> Settings:
+        """Read the tables ``rule``, ``forest``, ``tiers`` and ``nudges.<TIER>``. What is left out keeps its default."""
+
+        def build(kind: type, values: dict) -> object:
+            return kind(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
+
+        tables = tomllib.loads(text)
+        nudges = {tier: build(Nudge, advice) for tier, advice in tables.pop("nudges", {}).items()}
+        kinds = {"rule": Rule, "forest": Forest, "tiers": Tiers}
+        if unknown := sorted(tables.keys() - kinds.keys()):
+            raise ValueError(f"Unknown settings: {', '.join(unknown)}")
+        parts = {name: build(kinds[name], values) for name, values in tables.items()}
+        return cls(**parts, nudges={**DEFAULT_NUDGES, **nudges})

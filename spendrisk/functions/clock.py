@@ -12,22 +12,20 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 24 * 3600
 MICROS_PER_SECOND = 1_000_000
 
+_DAYS_BEFORE_1970 = 719_162
+
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def _exact_seconds(time: Column) -> Column:
-    return (time - _epoch()).cast("decimal(19, 6)")
-
-
 def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since 1970, floored."""
-    return F.floor(_exact_seconds(time)).cast("long")
+    """Whole seconds since 1970, floored. Counting from the year 1 makes the cast's truncation a floor."""
+    return (time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("long") - _DAYS_BEFORE_1970 * SECONDS_PER_DAY
 
 
 def epoch_micros(time: Column) -> Column:
-    return (_exact_seconds(time) * MICROS_PER_SECOND).cast("long")
+    return ((time - _epoch()).cast("decimal(19, 6)") * MICROS_PER_SECOND).cast("long")
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -11,7 +11,7 @@ from spendrisk.columns import LABEL, PROBABILITY
 from spendrisk.functions.numeric import ratio_or_zero, sum_of_entries, zero_if_null
 from spendrisk.functions.risk import predicted_label
 from spendrisk.runtime import checkpoint
-from spendrisk.scaling.slices import Cuts
+from spendrisk.scaling.slices import with_marks_passed
 from spendrisk.scaling.windows import Lag, Total, over_sequences, running_sum
 
 # Products of two row counts overflow a bigint from a few billion rows on.
@@ -153,17 +153,17 @@ def approx_roc_points(predictions: DataFrame) -> DataFrame:
     cases = predictions.select(LABEL, (-F.col(PROBABILITY)).alias("doubt"))
     quantiles = F.percentile_approx("doubt", [percent / 100 for percent in range(100)], _QUANTILE_ACCURACY)
     (bounds,) = cases.where(F.col(LABEL) == 0).agg(quantiles).first()
-    cuts = Cuts(tuple(json.dumps({"doubt": bound}) for bound in bounds or ()))
+    marks = [json.dumps({"doubt": bound}) for bound in bounds or ()]
 
     caught = sum_of_entries(F.filter("tally", lambda entry: entry.from_pct <= F.col("fpr_pct")), "count")
     rate = F.try_divide(caught, sum_of_entries(F.col("tally"), "count"))
     return (
-        cuts.number(cases.where(F.col(LABEL) == 1), "from_pct", "doubt")
+        with_marks_passed(cases.where(F.col(LABEL) == 1), "from_pct", marks, "doubt")
         .groupBy("from_pct")
         .count()
         .agg(F.collect_list(F.struct("*")).alias("tally"))
         .withColumn("fpr_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
-        .select("fpr_pct", F.when(F.lit(bool(cuts)), rate).alias("approx_tpr"))
+        .select("fpr_pct", F.when(F.lit(bool(marks)), rate).alias("approx_tpr"))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendrisk.columns import CARD, TIME, TXN_ID
 from spendrisk.functions.numeric import zero_if_null
 from spendrisk.runtime import checkpoint
-from spendrisk.scaling.slices import SLICE, find_cuts
+from spendrisk.scaling.slices import SLICE, Slicing
 from spendrisk.scaling.windows import over_sequences, running_sum
 
 
@@ -28,22 +28,22 @@ def with_card_time_order(txns: DataFrame) -> DataFrame:
     carries a count from one slice into the next, so one small table offsets both numbers.
     """
     order = (CARD, TIME, TXN_ID)
-    cuts = find_cuts(txns, None, order)
-    sliced = cuts.number(txns, SLICE, *order)
+    slicing = Slicing.of(txns, None, order)
+    sliced = slicing.with_slice(txns).select(*txns.columns, SLICE)
     numbered = sliced.withColumns(
         {
             "row_index": F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)).cast("long") - 1,
             "card_seq": F.row_number().over(Window.partitionBy(SLICE, CARD).orderBy(TIME, TXN_ID)).cast("long"),
         }
     )
-    if not cuts:
+    if not slicing.marks:
         return numbered.drop(SLICE)
 
     def rows_in_earlier_slices(*among: str) -> Column:
         earlier = Window.partitionBy(*among).orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
         return zero_if_null(F.sum("count").over(earlier))
 
-    cut_card = F.when(cuts.fall_within(CARD), F.col(CARD))
+    cut_card = F.when(slicing.is_cut(CARD), F.col(CARD))
     offsets = (
         sliced.groupBy(F.col(SLICE).alias("_at"), cut_card.alias("_cut_card"))
         .count()

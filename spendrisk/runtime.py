@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from spendrisk.sources.folders import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
@@ -20,10 +22,11 @@ Result = TypeVar("Result")
 
 
 def session_builder(app_name: str = "spendrisk") -> SparkSession.Builder:
-    """A builder with the settings that the jobs run fastest under. No result depends on them."""
+    """A builder with the settings that suit the jobs best. No result depends on them."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
         .config("spark.sql.maxConcurrentOutputFileWriters", "4")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -59,9 +62,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table, for wide results whose readers prune columns."""
+    """Compute ``rows`` once into a Parquet table, for wide results whose readers prune columns.
+
+    The table is removed when the application ends.
+    """
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    Location(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -42,31 +42,35 @@ class Lookup:
         """Join ``rows`` to the table: inner, left, semi or anti.
 
         A table within the broadcast limit is broadcast. Otherwise both sides are shuffled, and
-        the rows of each hot key are spread by ``spread_by`` over copies of that key's entry.
+        the rows of each hot key are spread by ``spread_by`` over copies of that key's entry. If
+        ``rows`` are few, only the entries that they name take part.
         """
-        if self._size[1] <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
+        limit = MAX_BROADCAST_BYTES.of(rows.sparkSession)
+        if self._size[1] <= limit:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
-        hot = F.broadcast(_hot_keys(rows, self.keys))
-        is_hot = F.xxhash64(*self.keys) == F.col("_key_hash")
+        key_hash = F.xxhash64(*self.keys)
+        hashes = rows.select(key_hash.alias("_key_hash"))
+        total_rows = hashes.count()
+        same_key = key_hash == F.col("_key_hash")
+
+        entries = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
+        if total_rows * (_HASH_ENTRY_BYTES + _FIELD_BYTES) <= limit:
+            entries = entries.join(F.broadcast(hashes.distinct()), same_key, "semi")
+
+        hot = F.broadcast(_hot_keys(hashes, total_rows))
         copies = F.coalesce("_copies", F.lit(1))
-        salted = rows.join(hot, is_hot, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), copies))
-        entries = (
-            self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
-            .join(hot, is_hot, "left")
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        )
-        joined = salted.drop(*hot.columns).join(entries.drop(*hot.columns), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
+        salted = rows.join(hot, same_key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), copies))
+        entries = entries.join(hot, same_key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+        return salted.drop(*hot.columns).join(entries.drop(*hot.columns), [*self.keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Hashes of the keys that fill more than a slice, and how many slices each fills.
+def _hot_keys(hashes: DataFrame, total_rows: int) -> DataFrame:
+    """The key hashes that fill more than a slice, and how many slices each fills.
 
     There is at most one row per slice. The checkpoint makes both sides of a join see the same ones.
     """
-    hashes = rows.select(F.xxhash64(*keys).alias("_key_hash"))
-    size = slice_rows(rows.sparkSession, hashes.count())
+    size = slice_rows(hashes.sparkSession, total_rows)
     stride = min(SAMPLES_PER_SLICE, size)
     return checkpoint(
         hashes.sample(fraction=stride / size, seed=0)

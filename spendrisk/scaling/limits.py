@@ -22,10 +22,11 @@ class Limit:
 MIN_SLICE_ROWS = Limit("spark.spendrisk.minSliceRows", 25_000)
 MAX_SLICE_ROWS = Limit("spark.spendrisk.maxSliceRows", 2_000_000)
 MAX_SLICES = Limit("spark.spendrisk.maxSlices", 100_000)
-MAX_ARRAY_ROWS = Limit("spark.spendrisk.maxArrayRows", 200_000)
+MAX_ARRAY_ROWS = Limit("spark.spendrisk.maxArrayRows", 500_000)
 MAX_BROADCAST_BYTES = Limit("spark.spendrisk.maxBroadcastBytes", 64 * 1024 * 1024)
 
 _SLICES_PER_PARTITION = 4
+_MIN_PARTITION_ROWS = 10_000
 
 
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
@@ -34,6 +35,18 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
     Slices grow past ``maxSliceRows`` only where there would be more than ``maxSlices`` of them,
     which is what bounds every table that has one row per slice.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = min(total_rows // (_SLICES_PER_PARTITION * partitions), MAX_SLICE_ROWS.of(spark))
+    share = min(total_rows // (_SLICES_PER_PARTITION * _shuffle_partitions(spark)), MAX_SLICE_ROWS.of(spark))
     return max(share, MIN_SLICE_ROWS.of(spark), math.ceil(total_rows / MAX_SLICES.of(spark)))
+
+
+def window_partitions(spark: SparkSession, total_rows: int) -> int:
+    """Tasks for a window: the session's shuffle partitions, fewer for a small table and more for a vast one.
+
+    Frames cost by the row, so adaptive execution, which merges partitions by bytes, leaves too few.
+    """
+    needed = total_rows // (_SLICES_PER_PARTITION * slice_rows(spark, total_rows))
+    return min(max(_shuffle_partitions(spark), needed), 2 + total_rows // _MIN_PARTITION_ROWS)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,70 +15,87 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from spendrisk.functions.numeric import flag
-from spendrisk.scaling.limits import slice_rows
+from spendrisk.scaling.limits import slice_rows, window_partitions
 
 SLICE = "_slice"
+IN_TAIL = "_in_tail"
 
 # With this many sampled rows to a slice, slice sizes vary by about an eighth.
 SAMPLES_PER_SLICE = 64
+_SLICE_TO_TAIL = 10
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-@dataclass(frozen=True)
-class Cuts:
-    """Ascending positions in a sort order, each a JSON object of the sort columns' values."""
+def with_marks_passed(rows: DataFrame, name: str, marks: Sequence[str], *place: Column | str) -> DataFrame:
+    """Add ``name``, the number of ``marks`` at or before each row's ``place`` in a sort order.
 
-    positions: tuple[str, ...] = ()
+    Marks ascend, and are JSON objects with at least the fields of ``place``. The search is binary,
+    with one projection per step, which keeps it in generated code.
+    """
+    step_type = ArrayType(rows.select(*place).schema)
+    rows = rows.withColumn(name, F.lit(0))
+    for level in reversed(range(len(marks).bit_length())):
+        midpoints = marks[2**level - 1 :: 2 ** (level + 1)]
+        step = F.from_json(F.lit(f"[{','.join(midpoints)}]"), step_type, _JSON_OPTIONS)
+        rows = rows.withColumn(name, F.col(name) * 2 + flag(F.get(step, name) <= F.struct(*place)))
+    return rows
 
-    def __bool__(self) -> bool:
-        return bool(self.positions)
 
-    def fall_within(self, column: str) -> Column:
-        """Whether a row shares its value of ``column`` with a cut."""
-        return F.col(column).isin(list({json.loads(position)[column] for position in self.positions}))
+@dataclass(frozen=True)
+class Slicing:
+    """How a table's sequences are cut.
 
-    def number(self, rows: DataFrame, name: str, *place: Column | str) -> DataFrame:
-        """Add ``name``, the number of cuts at or before each row.
+    ``marks`` come in pairs: where a slice's tail starts, and the cut that ends it. There are none
+    if every sequence fits a task.
+    """
 
-        ``place`` gives the leading sort columns, under their names. The search is binary, one
-        projection per step, which keeps it in generated code.
-        """
-        step_type = ArrayType(rows.select(*place).schema)
-        rows = rows.withColumn(name, F.lit(0))
-        for level in reversed(range(len(self.positions).bit_length())):
-            midpoints = self.positions[2**level - 1 :: 2 ** (level + 1)]
-            step = F.from_json(F.lit(f"[{','.join(midpoints)}]"), step_type, _JSON_OPTIONS)
-            rows = rows.withColumn(name, F.col(name) * 2 + flag(F.get(step, name) <= F.struct(*place)))
-        return rows
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    partitions: int
+    marks: tuple[str, ...] = ()
 
+    @classmethod
+    def of(cls, rows: DataFrame, key: str | None, order: Sequence[str], tail_rows: int = 1) -> Slicing:
+        """Each value of ``key`` is one sequence; without a key the whole table is.
 
-def find_cuts(rows: DataFrame, key: str | None, order: Sequence[str], min_rows: int = 1) -> Cuts:
-    """Where to cut the sequences that are too long for one task; no cuts if there are none.
+        A tail is certain to hold ``tail_rows`` rows, because that many sampled rows lie in it. Rows
+        that tie in ``order`` are never separated.
+        """
+        keys, tail_rows = (key,) if key else (), max(tail_rows, 1)
+        places = rows.select(*keys, *order)
+        total = places.count()
+        partitions = window_partitions(rows.sparkSession, total)
+        size = max(slice_rows(rows.sparkSession, total), tail_rows + 1)
+        if total <= size:
+            return cls(keys, tuple(order), partitions)
+
+        stride = min(max(SAMPLES_PER_SLICE, _SLICE_TO_TAIL * tail_rows), size)
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        place, earlier = F.struct(*keys, *order), F.row_number().over(in_order) - 1
+        marks = (
+            places.sample(fraction=stride / size, seed=0)
+            .withColumn("_repeat", F.row_number().over(in_order) > F.rank().over(in_order))
+            .where(~F.col("_repeat"))
+            .select(F.array(F.lag(place, tail_rows).over(in_order), place).alias("pair"), earlier.alias("earlier"))
+            .where((F.col("earlier") > 0) & (F.col("earlier") % stride == 0))
+            .agg(F.sort_array(F.flatten(F.collect_list("pair"))).alias("marks"))
+            .select(F.transform("marks", lambda mark: F.to_json(mark, _JSON_OPTIONS)))
+        )
+        return cls(keys, tuple(order), partitions, tuple(marks.first()[0]))
 
-    Each value of ``key`` is one sequence, and without a key the whole table is. Every slice but a
-    sequence's last holds at least ``min_rows`` rows, because that many sampled rows lie in it.
-    Rows that tie in ``order`` are never separated.
-    """
-    keys = [key] if key else []
-    places = rows.select(*keys, *order)
-    total = places.count()
-    size = max(slice_rows(rows.sparkSession, total), min_rows)
-    if total <= size:
-        return Cuts()
-
-    stride = max(min(SAMPLES_PER_SLICE, size), min_rows)
-    in_order = Window.partitionBy(*keys).orderBy(*order)
-    cuts = (
-        places.sample(fraction=stride / size, seed=0)
-        .withColumns(
-            {
-                "_earlier": F.dense_rank().over(in_order) - 1,
-                "_repeat": F.row_number().over(in_order) > F.rank().over(in_order),
-            }
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``, which rises by one at each cut, and ``IN_TAIL``."""
+        passed = F.col(SLICE)
+        return with_marks_passed(rows, SLICE, self.marks, *self.keys, *self.order).withColumns(
+            {SLICE: F.shiftright(passed, 1), IN_TAIL: passed.bitwiseAND(1) == 1}
         )
-        .where((F.col("_earlier") > 0) & (F.col("_earlier") % stride == 0) & ~F.col("_repeat"))
-        .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("cuts"))
-        .select(F.transform("cuts", lambda cut: F.to_json(cut, _JSON_OPTIONS)))
-    )
-    return Cuts(tuple(cuts.first()[0]))
+
+    def with_reach(self, rows: DataFrame, name: str, distance: int) -> DataFrame:
+        """Add ``name``, the last slice that starts at most ``distance`` later in the first sort column."""
+        ahead = (F.col(self.order[0]) + distance).alias(self.order[0])
+        return with_marks_passed(rows, name, self.marks[1::2], *self.keys, ahead)
+
+    def is_cut(self, column: str) -> Column:
+        """Whether a cut falls among the rows that share this row's value of a sort column."""
+        return F.col(column).isin(list({json.loads(cut)[column] for cut in self.marks[1::2]}))

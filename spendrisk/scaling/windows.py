@@ -3,7 +3,7 @@
 ``Window.partitionBy(card)`` hands a card's whole history to one task. Here a long sequence is cut
 into slices, and each slice is given just what it needs to know of the rest:
 
-* copies of the few rows before it, for row frames and lags;
+* a copy of the previous slice's tail, for row frames and lags;
 * one weighted row per earlier second, for counts over a span of time;
 * a broadcast row per slice or per cut sequence, for running and whole-sequence aggregates.
 
@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendrisk.functions.numeric import zero_if_null
-from spendrisk.scaling.slices import SLICE, Cuts, find_cuts
+from spendrisk.functions.numeric import flag, zero_if_null
+from spendrisk.scaling.slices import IN_TAIL, SLICE, Slicing
 
 # True on a slice's own rows, false on copies of earlier rows, null on weighted stand-ins.
 _OWN = "_own"
@@ -110,34 +110,34 @@ def over_sequences(
     once, a few columns at a time, so checkpoint it first if it is costly to compute.
     """
     lookback = rows_looked_back(measures)
-    recent = _of_kind(measures, RecentCount)
-    keys = [key] if key else []
-    cuts = find_cuts(rows, key, order, min_rows=lookback)
+    slicing = Slicing.of(rows, key, order, lookback)
+    keys = list(slicing.keys)
     result = rows.withColumns({_OWN: F.lit(True), _WEIGHT: F.lit(1)})
-    if not cuts:
-        return _measure(result, keys, order, measures).drop(_OWN, _WEIGHT)
+    if not slicing.marks:
+        return _measure(result, keys, slicing, measures).drop(_OWN, _WEIGHT)
 
-    result = cuts.number(result, SLICE, *keys, *order)
-    sliced = result.where(cuts.fall_within(key)) if key else result
+    result = slicing.with_slice(result)
+    sliced = result.where(slicing.is_cut(key)) if key else result
     if lookback:
-        result = result.unionByName(_tails(sliced, keys, order, lookback))
-    if recent:
-        span = max(measure.span for measure in recent.values())
-        result = result.unionByName(_stand_ins(sliced, keys, order[0], span, cuts), allowMissingColumns=True)
-    result = _measure(result, [*keys, SLICE], order, measures)
+        result = _with_tails_copied(result)
+    if spans := [measure.span for measure in _of_kind(measures, RecentCount).values()]:
+        result = result.unionByName(_stand_ins(sliced, slicing, max(spans)), allowMissingColumns=True)
+    result = _measure(result, [*keys, SLICE], slicing, measures)
     result = _complete_running(result, sliced, keys, _of_kind(measures, Running))
     result = _complete_totals(result, sliced, keys, _of_kind(measures, Total))
-    return result.drop(_OWN, _WEIGHT, SLICE)
+    return result.drop(_OWN, _WEIGHT, SLICE, IN_TAIL)
 
 
 def _of_kind(measures: Mapping[str, Measure], kind: type) -> dict:
     return {name: measure for name, measure in measures.items() if isinstance(measure, kind)}
 
 
-def _measure(rows: DataFrame, groups: list[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """Evaluate the measures within each group, on one sort, and drop the borrowed rows."""
-    in_order = Window.partitionBy(*groups).orderBy(*order)
-    by_distance = Window.partitionBy(*groups).orderBy(order[0])
+def _measure(rows: DataFrame, groups: list[str], slicing: Slicing, measures: Mapping[str, Measure]) -> DataFrame:
+    """Evaluate the measures within each group, on one shuffle and one sort, and drop the borrowed rows."""
+    if groups:
+        rows = rows.repartition(slicing.partitions, *groups)
+    in_order = Window.partitionBy(*groups).orderBy(*slicing.order)
+    by_distance = Window.partitionBy(*groups).orderBy(slicing.order[0])
 
     # Spark re-adds a sliding frame for every row but extends a growing one, so the difference of
     # two growing frames costs the same however many rows the span holds.
@@ -155,23 +155,24 @@ def _measure(rows: DataFrame, groups: list[str], order: Sequence[str], measures:
     )
 
 
-def _tails(sliced: DataFrame, keys: list[str], order: Sequence[str], length: int) -> DataFrame:
-    """The last rows of every slice, addressed to the next. Spark applies the limit before it shuffles."""
-    from_end = Window.partitionBy(*keys, SLICE).orderBy(*map(F.desc, order))
-    return (
-        sliced.withColumn("_from_end", F.row_number().over(from_end))
-        .where(F.col("_from_end") <= length)
-        .drop("_from_end")
-        .withColumns({SLICE: F.col(SLICE) + 1, _OWN: F.lit(False), _WEIGHT: F.lit(0)})
+def _with_tails_copied(rows: DataFrame) -> DataFrame:
+    """Send each row in a slice's tail to the next slice as well."""
+    roles = F.when(F.col(IN_TAIL), F.lit([True, False])).otherwise(F.lit([True]))
+    return rows.withColumn(_OWN, F.explode(roles)).withColumns(
+        {SLICE: F.col(SLICE) + flag(~F.col(_OWN)), _WEIGHT: flag(F.col(_OWN))}
     )
 
 
-def _stand_ins(sliced: DataFrame, keys: list[str], tick: str, span: int, cuts: Cuts) -> DataFrame:
-    """Row counts per slice and ``tick``, addressed to every later slice that starts within ``span``."""
-    counts = sliced.groupBy(*keys, SLICE, tick).agg(F.count("*").alias(_WEIGHT))
-    counts = cuts.number(counts, "_reach", *keys, (F.col(tick) + (span - 1)).alias(tick))
-    later_slices = F.when(F.col("_reach") > F.col(SLICE), F.sequence(F.col(SLICE) + 1, "_reach"))
-    return counts.select(*keys, tick, _WEIGHT, F.explode(later_slices).alias(SLICE))
+def _stand_ins(sliced: DataFrame, slicing: Slicing, span: int) -> DataFrame:
+    """Row counts per value of the first sort column, for each later slice that starts within ``span``."""
+    tick, reaches_on = slicing.order[0], F.col("_reach") > F.col(SLICE)
+    later_slices = F.when(reaches_on, F.sequence(F.col(SLICE) + 1, "_reach"))
+    return (
+        slicing.with_reach(sliced, "_reach", span - 1)
+        .groupBy(*slicing.keys, SLICE, "_reach", F.when(reaches_on, F.col(tick)).alias(tick))
+        .agg(F.count("*").alias(_WEIGHT))
+        .select(*slicing.keys, tick, _WEIGHT, F.explode(later_slices).alias(SLICE))
+    )
 
 
 def _complete_running(rows: DataFrame, sliced: DataFrame, keys: list[str], running: dict[str, Running]) -> DataFrame:

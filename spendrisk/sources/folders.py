@@ -1,7 +1,7 @@
 """Replace a folder's content atomically, on any file system that Spark can write to.
 
 New content goes into the next numbered sub-folder and counts once its marker file exists. Readers
-take the newest marked version, so a stopped job leaves the previous one in place, and nothing is
+take the newest marked version, so a stopped job leaves the previous one in place, and no version is
 ever renamed or deleted. There may be one writer per folder at a time.
 """
 
@@ -41,6 +41,10 @@ class Location:
     def create_empty(self) -> None:
         self._files.create(self._path, False).close()
 
+    def remove_at_exit(self) -> None:
+        """Only for a scratch folder that this run has made."""
+        self._files.deleteOnExit(self._path)
+
 
 @dataclass(frozen=True, order=True)
 class Version:
