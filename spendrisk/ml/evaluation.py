@@ -115,14 +115,15 @@ def roc_points(predictions: DataFrame) -> DataFrame:
     thresholds = _thresholds(predictions)
     measures = {}
     for name in ("impulse", "normal"):
-        cases = F.col(name)
-        measures |= {f"{name}_so_far": running_sum(cases), f"{name}_all": Total(F.sum(cases)), f"{name}_next": Lag(cases)}
+        measures[f"{name}_so_far"] = running_sum(F.col(name))
+        measures[f"{name}_all"] = Total(F.sum(name))
+        measures[f"{name}_next"] = Lag(F.col(name))
 
     def flagged(name: str) -> Column:
         return F.col(f"{name}_all") - F.col(f"{name}_so_far") + F.col(name)
 
     is_highest = (F.col("tp") == F.col("impulse")) & (F.col("fp") == F.col("normal"))
-    goes_straight = F.col("impulse").eqNullSafe(F.col("impulse_next")) & F.col("normal").eqNullSafe(F.col("normal_next"))
+    goes_straight = F.expr("impulse <=> impulse_next AND normal <=> normal_next")
     corners = (
         over_sequences(thresholds, None, [PROBABILITY], measures)
         .withColumns({"tp": flagged("impulse"), "fp": flagged("normal")})

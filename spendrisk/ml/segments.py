@@ -25,7 +25,8 @@ def spender_segments(
     K-means can settle in a poor local optimum, so the best of several starts is kept.
     """
     calendar = calendar_columns(rule)
-    shares = (F.avg(in_units(F.col(SCORE), 10)) / 1000, F.avg(LABEL), F.avg(calendar["is_night"]), F.avg(calendar["is_weekend"]))
+    risk_share = F.avg(in_units(F.col(SCORE), 10)) / 1000
+    shares = (risk_share, F.avg(LABEL), F.avg(calendar["is_night"]), F.avg(calendar["is_weekend"]))
     by_card = scores.where(has_card_and_time()).groupBy(CARD)
     cards = checkpoint(by_card.agg(*(share.alias(name) for name, share in zip(COORDINATES, shares))))
     if cards.isEmpty():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.columns import AMOUNT, CARD, CATEGORY, LABEL, SCORE, TIME
@@ -35,7 +35,10 @@ def score_histogram(scores: DataFrame, bins: int = 50) -> DataFrame:
     low = F.col("low") - margin
     width = F.col("high") + margin - low
     number = F.col("bin")
-    in_bin = F.filter("tally", lambda score: F.least(F.floor((score.tenths - low) * bins / width) + 1, F.lit(bins)) == number)
+
+    def is_in_bin(score: Column) -> Column:
+        return F.least(F.floor((score.tenths - low) * bins / width) + 1, F.lit(bins)) == number
+
     return (
         _score_tally(scores)
         .where(F.col("low").isNotNull())
@@ -44,7 +47,7 @@ def score_histogram(scores: DataFrame, bins: int = 50) -> DataFrame:
             "bin",
             ((low * bins + width * (number - 1)) / (10 * bins)).alias("lo"),
             ((low * bins + width * number) / (10 * bins)).alias("hi"),
-            sum_of_entries(in_bin, "rows").alias("n"),
+            sum_of_entries(F.filter("tally", is_in_bin), "rows").alias("n"),
         )
     )
 

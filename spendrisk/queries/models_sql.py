@@ -8,7 +8,8 @@ BALANCED_CLASS_WEIGHTS = f"""
             floor(k * held / nullif(n, 0) + 0.5) AS held_impulse
         FROM {LABELS}
     ), classes AS (
-        SELECT unnest([0, 1]) AS impulse_label, unnest([n - k - held + held_impulse, k - held_impulse])::BIGINT AS n_train
+        SELECT unnest([0, 1]) AS impulse_label,
+            unnest([n - k - held + held_impulse, k - held_impulse])::BIGINT AS n_train
         FROM sizes
     )
     SELECT *, sum(n_train) OVER () / (count(*) OVER () * n_train) AS weight FROM classes WHERE n_train > 0"""

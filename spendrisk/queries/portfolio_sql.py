@@ -4,7 +4,8 @@ from spendrisk.queries.common_sql import HAS_CARD_AND_TIME, MONTH, TIME, feature
 
 _SCORE_SUM = "sum(impulse_risk_score::DECIMAL(4, 1))"
 _TIER = f"""
-    CASE WHEN {_SCORE_SUM} >= 60 * count(*) THEN 'HIGH' WHEN {_SCORE_SUM} >= 35 * count(*) THEN 'MEDIUM' ELSE 'LOW' END"""
+    CASE WHEN {_SCORE_SUM} >= 60 * count(*) THEN 'HIGH'
+        WHEN {_SCORE_SUM} >= 35 * count(*) THEN 'MEDIUM' ELSE 'LOW' END"""
 _IMPULSES = "count(*) FILTER (impulse_label = 1)"
 
 ARCHIVE = f"(SELECT * FROM score_archive WHERE {HAS_CARD_AND_TIME})"

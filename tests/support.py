@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -12,8 +13,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from spendrisk.config import Forest, Settings
 from spendrisk.scaling import limits
 
+# For tests of what happens around a forest. Tests of its quality use the full one.
+FEW_TREES = Settings(forest=Forest(trees=8, max_depth=5, min_leaf_rows=3))
+
 # Limits so low that even a small table is cut into slices, salted, and never broadcast or folded whole.
 TIGHT_LIMITS = {
     limits.MIN_SLICE_ROWS.setting: 1,
@@ -50,6 +55,13 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    in_full = {"spark.sql.maxMetadataStringLength": 1_000}
+    with configured(rows.sparkSession, in_full), redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
@@ -68,7 +80,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
     """The same column names, types and rows, in any row order."""
     with database(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        types = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == types, f"columns {result.dtypes}, expected {types}"
         assert_same_rows(result, expected.fetchall())
 
 
