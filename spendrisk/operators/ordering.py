@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendrisk.columns import CARD, TIME, TXN_ID
 from spendrisk.functions.numeric import zero_if_null
 from spendrisk.runtime import checkpoint
-from spendrisk.scaling.slices import SLICE, Slicing
+from spendrisk.scaling.slices import SLICE, TASK, Slicing
 from spendrisk.scaling.windows import over_sequences, running_sum
 
 
@@ -30,14 +30,16 @@ def with_card_time_order(txns: DataFrame) -> DataFrame:
     order = (CARD, TIME, TXN_ID)
     slicing = Slicing.of(txns, None, order)
     sliced = slicing.with_slice(txns).select(*txns.columns, SLICE)
-    numbered = sliced.withColumns(
+    in_slice = Window.partitionBy(SLICE, TASK).orderBy(*order)
+    in_card = Window.partitionBy(SLICE, TASK, CARD).orderBy(TIME, TXN_ID)
+    numbered = slicing.deal(sliced).withColumns(
         {
-            "row_index": F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)).cast("long") - 1,
-            "card_seq": F.row_number().over(Window.partitionBy(SLICE, CARD).orderBy(TIME, TXN_ID)).cast("long"),
+            "row_index": F.row_number().over(in_slice).cast("long") - 1,
+            "card_seq": F.row_number().over(in_card).cast("long"),
         }
     )
     if not slicing.marks:
-        return numbered.drop(SLICE)
+        return numbered.drop(SLICE, TASK)
 
     def rows_in_earlier_slices(*among: str) -> Column:
         earlier = Window.partitionBy(*among).orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)

@@ -19,6 +19,7 @@ from spendrisk.scaling.limits import slice_rows, window_partitions
 
 SLICE = "_slice"
 IN_TAIL = "_in_tail"
+TASK = "_task"
 
 # With this many sampled rows to a slice, slice sizes vary by about an eighth.
 SAMPLES_PER_SLICE = 64
@@ -91,6 +92,12 @@ class Slicing:
             {SLICE: F.shiftright(passed, 1), IN_TAIL: passed.bitwiseAND(1) == 1}
         )
 
+    def deal(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle by ``TASK``. A sequence's slices go to the tasks in turn; hashing them would bunch some up."""
+        first_task = F.hash(*self.keys).cast("long") if self.keys else F.lit(0)
+        task = F.pmod(first_task + F.col(SLICE), self.partitions).cast("int")
+        return sliced.withColumn(TASK, task).repartitionById(self.partitions, TASK)
+
     def with_reach(self, rows: DataFrame, name: str, distance: int) -> DataFrame:
         """Add ``name``, the last slice that starts at most ``distance`` later in the first sort column."""
         ahead = (F.col(self.order[0]) + distance).alias(self.order[0])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendrisk.functions.numeric import flag, zero_if_null
-from spendrisk.scaling.slices import IN_TAIL, SLICE, Slicing
+from spendrisk.scaling.slices import IN_TAIL, SLICE, TASK, Slicing
 
 # True on a slice's own rows, false on copies of earlier rows, null on weighted stand-ins.
 _OWN = "_own"
@@ -114,7 +114,8 @@ def over_sequences(
     keys = list(slicing.keys)
     result = rows.withColumns({_OWN: F.lit(True), _WEIGHT: F.lit(1)})
     if not slicing.marks:
-        return _measure(result, keys, slicing, measures).drop(_OWN, _WEIGHT)
+        result = result.repartition(slicing.partitions, key) if key else result
+        return _measure(result, keys, order, measures).drop(_OWN, _WEIGHT)
 
     result = slicing.with_slice(result)
     sliced = result.where(slicing.is_cut(key)) if key else result
@@ -122,22 +123,20 @@ def over_sequences(
         result = _with_tails_copied(result)
     if spans := [measure.span for measure in _of_kind(measures, RecentCount).values()]:
         result = result.unionByName(_stand_ins(sliced, slicing, max(spans)), allowMissingColumns=True)
-    result = _measure(result, [*keys, SLICE], slicing, measures)
+    result = _measure(slicing.deal(result), [*keys, SLICE, TASK], order, measures)
     result = _complete_running(result, sliced, keys, _of_kind(measures, Running))
     result = _complete_totals(result, sliced, keys, _of_kind(measures, Total))
-    return result.drop(_OWN, _WEIGHT, SLICE, IN_TAIL)
+    return result.drop(_OWN, _WEIGHT, SLICE, IN_TAIL, TASK)
 
 
 def _of_kind(measures: Mapping[str, Measure], kind: type) -> dict:
     return {name: measure for name, measure in measures.items() if isinstance(measure, kind)}
 
 
-def _measure(rows: DataFrame, groups: list[str], slicing: Slicing, measures: Mapping[str, Measure]) -> DataFrame:
-    """Evaluate the measures within each group, on one shuffle and one sort, and drop the borrowed rows."""
-    if groups:
-        rows = rows.repartition(slicing.partitions, *groups)
-    in_order = Window.partitionBy(*groups).orderBy(*slicing.order)
-    by_distance = Window.partitionBy(*groups).orderBy(slicing.order[0])
+def _measure(rows: DataFrame, groups: list[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """Evaluate the measures within each group, on one sort, and drop the borrowed rows."""
+    in_order = Window.partitionBy(*groups).orderBy(*order)
+    by_distance = Window.partitionBy(*groups).orderBy(order[0])
 
     # Spark re-adds a sliding frame for every row but extends a growing one, so the difference of
     # two growing frames costs the same however many rows the span holds.

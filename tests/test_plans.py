@@ -42,7 +42,8 @@ def test_all_features_share_one_shuffle_and_one_sort(spark, awkward_dir):
 def test_a_hot_card_still_takes_one_shuffle_and_sort_of_the_rows(spark, awkward_dir):
     with configured(spark, SLICED):
         plan = plan_of(features.feature_matrix(spark, awkward_dir))
-    assert len(re.findall(r"Exchange hashpartitioning\(cc_num#\w+, _slice#\w+, \d+\)", plan)) == 1
+    shuffled = re.findall(r"- Exchange .*\n.*?- (\w+)", plan)
+    assert [step for step in shuffled if step != "HashAggregate"] in (["Project"], ["Union"])
     assert plan.count("Sort [") == 1
 
 
