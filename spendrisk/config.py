@@ -68,7 +68,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Forest:
-    """The random forest and the hold-out that it is judged on.
+    """The random forest and the hold-out that it is tested on.
 
     MLlib draws its bootstrap per partition. Set ``partitions`` to repeat a fit on a cluster of
     another size; by default the number follows the training rows and the cores.

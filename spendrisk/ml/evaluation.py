@@ -1,4 +1,4 @@
-"""Judge predictions: any table with ``impulse_label`` and the ``probability`` given to label 1."""
+"""Evaluate predictions: any table with ``impulse_label`` and the ``probability`` given to label 1."""
 
 from __future__ import annotations
 

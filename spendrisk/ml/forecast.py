@@ -65,7 +65,10 @@ def _weekly_activity(txns: DataFrame, cutoff_day: int, rule: Rule) -> DataFrame:
 
 
 def _examples(weekly: DataFrame, training_weeks: int) -> DataFrame:
-    """For each card and target week, the card's earlier weekly rates and what then happened."""
+    """For each card and target week, the card's earlier weekly rates and what then happened.
+
+    A card's weeks are brought together first, so their copies for each target week are not shuffled.
+    """
     weeks_back = F.when(F.col("week") < F.col("target_week"), F.col("target_week") - F.col("week"))
     age = F.max(weeks_back)
 
@@ -76,7 +79,8 @@ def _examples(weekly: DataFrame, training_weeks: int) -> DataFrame:
     rates = (F.log(weekly_rate(tally, decay) + 0.05) for tally in _TALLIES for decay in _DECAYS)
     bought_on_impulse = (F.col("week") == F.col("target_week")) & (F.col("impulses") > 0)
     return (
-        weekly.withColumn("target_week", F.explode(F.sequence(F.lit(-training_weeks), F.lit(0))))
+        weekly.repartition(CARD)
+        .withColumn("target_week", F.explode(F.sequence(F.lit(-training_weeks), F.lit(0))))
         .groupBy(CARD, "target_week")
         .agg(
             age.alias("age"),

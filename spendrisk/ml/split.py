@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendrisk.columns import CARD, LABEL, TXN_ID
 from spendrisk.config import Forest
 from spendrisk.functions.numeric import flag
-from spendrisk.runtime import checkpoint
+from spendrisk.runtime import checkpoint, small_table
 from spendrisk.scaling.ranks import among_smallest
 
 IS_TEST = "is_test"
@@ -34,10 +34,6 @@ class SplitSizes:
         held_normal = held - held_impulse
         return cls((rows - impulse - held_normal, impulse - held_impulse), (held_normal, held_impulse))
 
-    @property
-    def class_weights(self) -> dict[int, float]:
-        return balanced_weights(self.train)
-
 
 def balanced_weights(rows_by_label: tuple[int, int]) -> dict[int, float]:
     """Row weights under which every class that occurs carries the same total."""
@@ -46,24 +42,11 @@ def balanced_weights(rows_by_label: tuple[int, int]) -> dict[int, float]:
 
 
 def class_weight_table(labelled: DataFrame, test_fraction: float = Forest.test_fraction) -> DataFrame:
-    """Training rows and balanced weight per label, as ``SplitSizes`` would have them, computed lazily."""
-    share = Fraction(str(test_fraction))
-    held = F.expr(f"(rows * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-    held_impulse = F.expr("(2 * impulse * held + rows) div greatest(2 * rows, 1)")
-    train_rows, train_impulse = F.col("rows") - F.col("held"), F.col("impulse") - held_impulse
-    by_label = F.array(train_rows - train_impulse, train_impulse).cast("array<long>")
-    classes = F.size(F.array_remove("by_label", 0))
-    return (
-        labelled.agg(
-            F.count("*").cast("decimal(19, 0)").alias("rows"),
-            F.count_if(F.col(LABEL) == 1).cast("decimal(19, 0)").alias("impulse"),
-        )
-        .withColumn("held", held)
-        .withColumn("by_label", by_label)
-        .select("*", F.posexplode("by_label").alias(LABEL, "n_train"))
-        .where(F.col("n_train") > 0)
-        .select(LABEL, "n_train", (train_rows.cast("long") / (classes * F.col("n_train"))).alias("weight"))
-    )
+    """The rows of each label that are left for training, and the weight that balances them."""
+    train = SplitSizes.of(labelled, test_fraction).train
+    weights = balanced_weights(train)
+    rows = ({LABEL: label, "n_train": train[label], "weight": weight} for label, weight in weights.items())
+    return small_table(labelled.sparkSession, rows, f"{LABEL} int, n_train long, weight double")
 
 
 def random_order(identifier: str, seed: int) -> Column:

@@ -48,16 +48,16 @@ def relabel(transactions: DataFrame, feed: DataFrame, labels: Table, rule: Rule
     month-end baseline and with it any of its labels, so each card that gains or loses a row is
     labelled again in full. No other card is.
     """
-    messages = checkpoint(distinct_messages(feed))
+    batch = _Batch(feed)
     stored = labels.read()
-    former_cards = stored.join(messages, TXN_ID, "semi").select(CARD)
-    touched = _cards(messages.select(CARD).union(former_cards))
+    former_cards = batch.ids.join(stored, "semi").select(CARD)
+    touched = _cards(batch.messages.select(CARD).union(former_cards))
 
     def side(rows: DataFrame, age: str) -> DataFrame:
         return rows.select(TXN_ID, F.col(CARD).alias(f"{age}_card"), F.col(LABEL).alias(f"{age}_label"))
 
     old = side(touched.join(stored, "semi"), "old")
-    new = side(label_transactions(_histories(transactions, messages, touched), rule), "new")
+    new = side(label_transactions(batch.merged_histories(transactions, touched), rule), "new")
     label_differs = ~F.col("old_label").eqNullSafe(F.col("new_label"))
     changes = checkpoint(old.join(new, TXN_ID, "full").where(label_differs | (F.col("old_card") != F.col("new_card"))))
     labels.add(
@@ -73,8 +73,8 @@ def relabel(transactions: DataFrame, feed: DataFrame, labels: Table, rule: Rule
 
 def score_feed(transactions: DataFrame, feed: DataFrame, scorer: Scorer, rule: Rule = Rule()) -> DataFrame:
     """Features, label and score of each feed row, seen within its card's whole merged history."""
-    messages = checkpoint(distinct_messages(feed))
-    histories = _histories(transactions, messages, _cards(messages))
+    batch = _Batch(feed)
+    histories = batch.merged_histories(transactions, _cards(batch.messages))
     features = with_features(histories, scorer.category_codes, rule).where("_from_feed").drop("_from_feed")
     return scorer.forest.score(with_label(features, rule))
 
@@ -83,10 +83,13 @@ def _cards(rows: DataFrame) -> Lookup:
     return Lookup(checkpoint(rows.select(CARD).dropna().distinct()), CARD)
 
 
-def _histories(transactions: DataFrame, messages: DataFrame, cards: Lookup) -> DataFrame:
-    """All cleaned rows of ``cards`` once the messages are merged in, marked by ``_from_feed``."""
-    kept = cards.join(clean(transactions).select(*TRANSACTION), "semi").join(messages, TXN_ID, "anti")
-    merged = kept.withColumn("_from_feed", F.lit(False)).unionByName(
-        clean(messages).withColumn("_from_feed", F.lit(True))
-    )
-    return stage(merged, "histories")
+class _Batch:
+    def __init__(self, feed: DataFrame):
+        self.messages = checkpoint(distinct_messages(feed))
+        self.ids = Lookup(self.messages.select(TXN_ID), TXN_ID)
+
+    def merged_histories(self, transactions: DataFrame, cards: Lookup) -> DataFrame:
+        """All cleaned rows of ``cards`` once the messages are merged in, marked by ``_from_feed``."""
+        kept = self.ids.join(cards.join(clean(transactions).select(*TRANSACTION), "semi"), "anti")
+        arrived = clean(self.messages).withColumn("_from_feed", F.lit(True))
+        return stage(kept.withColumn("_from_feed", F.lit(False)).unionByName(arrived), "histories")

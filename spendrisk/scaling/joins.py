@@ -62,7 +62,9 @@ class Lookup:
         copies = F.coalesce("_copies", F.lit(1))
         salted = rows.join(hot, same_key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), copies))
         entries = entries.join(hot, same_key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        return salted.drop(*hot.columns).join(entries.drop(*hot.columns), [*self.keys, "_salt"], how).drop("_salt")
+        # Without the hint, Spark could still broadcast the table on a size estimate that is too low.
+        entries = entries.drop(*hot.columns).hint("merge")
+        return salted.drop(*hot.columns).join(entries, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(hashes: DataFrame, total_rows: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How much one task or one broadcast may hold. Limits change plans, never results."""
+"""How much one task, broadcast or stream batch may hold. Limits change plans, never results."""
 
 from __future__ import annotations
 
@@ -24,6 +24,7 @@ MAX_SLICE_ROWS = Limit("spark.spendrisk.maxSliceRows", 2_000_000)
 MAX_SLICES = Limit("spark.spendrisk.maxSlices", 100_000)
 MAX_ARRAY_ROWS = Limit("spark.spendrisk.maxArrayRows", 500_000)
 MAX_BROADCAST_BYTES = Limit("spark.spendrisk.maxBroadcastBytes", 64 * 1024 * 1024)
+BATCH_BYTES_PER_CORE = Limit("spark.spendrisk.batchBytesPerCore", 128 * 1024 * 1024)
 
 _SLICES_PER_PARTITION = 4
 _MIN_PARTITION_ROWS = 10_000

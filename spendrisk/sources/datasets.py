@@ -9,12 +9,12 @@ from spendrisk.columns import LABEL, PROBABILITY, TIER
 from spendrisk.config import TIER_NAMES, Nudge
 from spendrisk.operators.cleaning import clean
 from spendrisk.runtime import scratch_path
+from spendrisk.scaling.limits import BATCH_BYTES_PER_CORE
 from spendrisk.sources.export import write_lines
+from spendrisk.sources.folders import Location
 
 POSITION = "_position"
 
-_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files, in batches that give each core about one task."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = BATCH_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # As a pattern, the path may name a single file as well as a folder.
     return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
@@ -39,9 +39,10 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restored_export(spark: SparkSession, data_dir: str) -> str:
-    """Turn the stored lines of the CSV export back into files in the shared folder, and return their path."""
+    """Turn the stored lines of the CSV export back into files, for this application, and return their folder."""
     path = scratch_path(spark, "export")
     write_lines(read_table(spark, data_dir, "txn_export_lines"), path)
+    Location(spark, path).remove_at_exit()
     return path
 
 

@@ -117,7 +117,7 @@ def test_one_class_is_a_clear_error(awkward, card):
         train(awkward.where(F.col("cc_num") == card))
 
 
-def test_no_forest_sees_the_cards_that_it_is_judged_on(spark, medium_dir, monkeypatch, caplog):
+def test_no_forest_sees_the_cards_that_it_is_tested_on(spark, medium_dir, monkeypatch, caplog):
     trained_on, fit = [], validation.fit_forest
 
     def watched_fit(rows, *arguments):
