@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (ExportError, IncompleteOutputError, OneClassError) as refusal:
         log.error("%s", refusal)
         return 1
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.error("%s", problem.getMessage())
+        return 1
     return 0
 
 

@@ -44,11 +44,6 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * scale) / scale
 
 
-def rounded_percent(part: str, whole: str) -> Column:
-    """A percentage to one decimal."""
-    return round_half_even(F.try_divide(part, whole) * 100, 1)
-
-
 def in_units(value: Column, per_one: int) -> Column:
     """A decimal quantity in its smallest unit, such as an amount in cents.
 

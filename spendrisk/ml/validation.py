@@ -6,7 +6,6 @@ cardholders that it has never seen.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendrisk.columns import CARD, LABEL, PROBABILITY, TXN_ID
 from spendrisk.config import Forest
-from spendrisk.ml.forest import fit_forest, training_partitions
+from spendrisk.ml.forest import fit_forest
 from spendrisk.ml.split import with_card_fold
 from spendrisk.runtime import concurrently
 
@@ -26,7 +25,6 @@ def out_of_fold_predictions(labelled: DataFrame, forest: Forest = Forest(), fold
     """
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
-    spark = labelled.sparkSession
     rows = with_card_fold(labelled, folds, forest.seed)
     sizes = rows.groupBy("fold", LABEL).count().collect()
 
@@ -34,8 +32,7 @@ def out_of_fold_predictions(labelled: DataFrame, forest: Forest = Forest(), fold
         normal, impulse = (
             sum(size["count"] for size in sizes if size.fold != fold and size[LABEL] == label) for label in (0, 1)
         )
-        partitions = forest.partitions or training_partitions(spark, normal + impulse, fits_at_once=folds)
-        model = fit_forest(rows.where(F.col("fold") != fold), (normal, impulse), replace(forest, partitions=partitions))
+        model = fit_forest(rows.where(F.col("fold") != fold), (normal, impulse), forest, fits_at_once=folds)
         return model.predict(rows.where(F.col("fold") == fold)).select(TXN_ID, CARD, LABEL, "fold", PROBABILITY)
 
-    return reduce(DataFrame.unionByName, concurrently(spark, predict_fold, range(folds)))
+    return reduce(DataFrame.unionByName, concurrently(labelled.sparkSession, predict_fold, range(folds)))

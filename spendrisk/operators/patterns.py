@@ -6,37 +6,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendrisk.columns import AMOUNT, CARD, CATEGORY, LABEL, TIME
-from spendrisk.functions.clock import completed_years, month_number, month_text
-from spendrisk.functions.numeric import money_mean, money_sum, round_half_even, rounded_percent, zero_if_null
+from spendrisk.functions.clock import completed_years
+from spendrisk.functions.numeric import money_mean, money_sum, zero_if_null
 from spendrisk.operators.ordering import with_rank
+from spendrisk.operators.tallies import Tallies
 
 AGE_BANDS = ((0, 24), (25, 34), (35, 49), (50, 64), (65, 110))
 
 
-def _impulse_count() -> Column:
-    return F.count_if(F.col(LABEL) == 1).alias("impulse_count")
-
-
 def _impulse_pct() -> Column:
     return (F.avg(LABEL) * 100).alias("impulse_pct")
 
 
-def _impulse_spend() -> Column:
-    return money_sum(F.col(AMOUNT), where=F.col(LABEL) == 1).alias("impulse_spend")
-
-
 def label_prevalence(labelled: DataFrame) -> DataFrame:
-    return labelled.agg(F.count("*").alias("n_txns"), _impulse_count(), _impulse_pct())
-
-
-def category_rates(labelled: DataFrame) -> DataFrame:
-    """Each category's purchases and the unrounded percentage of them that is impulsive."""
-    return labelled.groupBy(CATEGORY).agg(F.count("*").alias("txn_count"), _impulse_count(), _impulse_pct())
+    """How many transactions there are, and how many of them are impulsive."""
+    return Tallies.of(labelled).totals().select(F.col("txn_count").alias("n_txns"), "impulse_count", "impulse_pct")
 
 
 def ranked_category_rates(labelled: DataFrame) -> DataFrame:
-    """``category_rates`` to one decimal, ranked from the highest; ties go to the smaller name."""
-    rates = category_rates(labelled).withColumn("impulse_pct", round_half_even(F.col("impulse_pct"), 1))
+    """Each category's impulse percentage to one decimal, ranked from the highest; ties go to the smaller name."""
+    rates = Tallies.of(labelled).category_rates(rounded=True)
     ranked = with_rank(rates, [-F.col("impulse_pct"), F.col(CATEGORY)], "rate_rank")
     return ranked.withColumn("rate_rank", F.col("rate_rank").cast("int"))
 
@@ -56,27 +45,6 @@ def day_of_month_surge(labelled: DataFrame) -> DataFrame:
     return by_day.agg(money_mean(F.col(AMOUNT)).alias("avg_amt"), _impulse_pct())
 
 
-def monthly_trend(labelled: DataFrame) -> DataFrame:
-    """The flagged share of each calendar month that has purchases."""
-    return _by_month(labelled).select("month", "impulse_count", "total_count", "impulse_pct")
-
-
-def monthly_category_trend(labelled: DataFrame) -> DataFrame:
-    """``monthly_trend`` per category, with the flagged spend. Takes a stream as well as a table."""
-    return _by_month(labelled, CATEGORY)
-
-
-def _by_month(labelled: DataFrame, *also_by: str) -> DataFrame:
-    return (
-        labelled.where(F.col(TIME).isNotNull())
-        .groupBy(month_number(F.col(TIME)).alias("month"), *also_by)
-        .agg(F.count("*").alias("total_count"), _impulse_count(), _impulse_spend())
-        .withColumns(
-            {"month": month_text(F.col("month")), "impulse_pct": rounded_percent("impulse_count", "total_count")}
-        )
-    )
-
-
 def age_band_rates(labelled: DataFrame, birth_date: str = "dob") -> DataFrame:
     """Cards, purchases and impulse spending by the cardholder's age on the day of purchase."""
     age = completed_years(F.col(birth_date), F.col(TIME))
@@ -84,7 +52,12 @@ def age_band_rates(labelled: DataFrame, birth_date: str = "dob") -> DataFrame:
     return (
         labelled.withColumn("_age", age)
         .groupBy(F.coalesce(*bands, F.lit("unknown")).alias("age_band"))
-        .agg(F.count_distinct(CARD).alias("n_cards"), F.count("*").alias("txn_count"), _impulse_pct(), _impulse_spend())
+        .agg(
+            F.count_distinct(CARD).alias("n_cards"),
+            F.count("*").alias("txn_count"),
+            _impulse_pct(),
+            money_sum(F.col(AMOUNT), where=F.col(LABEL) == 1).alias("impulse_spend"),
+        )
     )
 
 

@@ -7,13 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendrisk.columns import AMOUNT, CARD, LABEL, MEAN_SCORE, TIER, TIME
+from spendrisk.columns import CARD, MEAN_SCORE, TIER, TIME
 from spendrisk.config import DEFAULT_NUDGES, TIER_NAMES, Nudge, Tiers
 from spendrisk.functions.clock import month_number, month_text
-from spendrisk.functions.numeric import in_units, money_sum
+from spendrisk.functions.numeric import in_units
 from spendrisk.functions.risk import mask_card
 from spendrisk.operators.nudges import short_nudge
 from spendrisk.operators.profiles import risk_summaries
+from spendrisk.operators.tallies import Tallies
 from spendrisk.scaling.ranks import top_ranked
 
 
@@ -23,24 +24,24 @@ def tier_counts(profiles: DataFrame) -> DataFrame:
     return counts.unpivot([], list(TIER_NAMES), TIER, "n_cards")
 
 
-def portfolio_kpis(profiles: DataFrame, scores: DataFrame) -> DataFrame:
+def portfolio_kpis(profiles: DataFrame, scores: Tallies) -> DataFrame:
     """The headline figures, in one row.
 
-    ``avg_impulse_rate`` weighs every card equally; it is not the share of all purchases. The two
-    tables are stacked rather than joined, and each aggregate skips the other table's nulls.
+    ``avg_impulse_rate`` weighs every card equally; it is not the share of all purchases.
     """
-    stacked = scores.select(AMOUNT, LABEL).unionByName(profiles.select("impulse_ratio", TIER), allowMissingColumns=True)
-    is_impulse = F.col(LABEL) == 1
-    total_spend, impulse_spend = money_sum(F.col(AMOUNT)), money_sum(F.col(AMOUNT), where=is_impulse)
-    return stacked.agg(
-        F.count(LABEL).alias("total_txns"),
-        F.count_if(is_impulse).alias("impulse_txns"),
-        total_spend.alias("total_spend"),
-        impulse_spend.alias("impulse_spend"),
-        F.try_divide(impulse_spend * 100, total_spend).alias("impulse_spend_pct"),
+    purchases = F.struct(
+        F.col("txn_count").alias("total_txns"),
+        F.col("impulse_count").alias("impulse_txns"),
+        "total_spend",
+        "impulse_spend",
+        F.try_divide(F.col("impulse_spend") * 100, "total_spend").alias("impulse_spend_pct"),
+    )
+    cards = profiles.agg(
         (F.avg(in_units(F.col("impulse_ratio"), 1000)) / 10).alias("avg_impulse_rate"),
         *(F.count_if(F.col(TIER) == tier).alias(f"{tier.lower()}_cards") for tier in TIER_NAMES),
     )
+    both = cards.withColumn("purchases", scores.totals().select(purchases).scalar())
+    return both.select("purchases.*", *cards.columns)
 
 
 def top_risk_cards(profiles: DataFrame, k: int = 10) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import posixpath
 from collections.abc import Mapping
 from functools import reduce
 
@@ -12,9 +13,8 @@ from pyspark.sql import functions as F
 
 from spendrisk.columns import CATEGORY, TIER
 from spendrisk.config import DEFAULT_NUDGES, Nudge, Settings
-from spendrisk.functions.numeric import rounded_percent
-from spendrisk.operators.patterns import category_rates, monthly_trend
 from spendrisk.operators.portfolio import portfolio_kpis, tier_counts, watchlist
+from spendrisk.operators.tallies import Tallies
 from spendrisk.plans.reporting import write_reports
 from spendrisk.plans.scoring import Export, ScoringOutput, run_scoring
 from spendrisk.sources.folders import Versions
@@ -35,13 +35,13 @@ def run_dashboard(
     label: str = "",
 ) -> dict[str, DataFrame]:
     """Read saved profiles and scores, publish the five report tables, and return them by name."""
-    profiles, scores = read_profiles(spark, profiles_path), read_scores(spark, scores_path)
-    shown_pct = rounded_percent("impulse_count", "txn_count").alias("impulse_pct")
+    profiles = read_profiles(spark, profiles_path)
+    scores = Tallies.of(read_scores(spark, scores_path)).summed()
     builders = {
         "kpi": lambda: portfolio_kpis(profiles, scores),
-        "month": lambda: monthly_trend(scores),
+        "month": scores.monthly_trend,
         "tier": lambda: tier_counts(profiles),
-        "category": lambda: category_rates(scores).select(CATEGORY, "txn_count", shown_pct),
+        "category": lambda: scores.category_rates(rounded=True).drop("impulse_count"),
         "watchlist": lambda: watchlist(profiles, nudges),
     }
     with Versions(spark, out_dir).publish(label) as version:
@@ -59,7 +59,7 @@ def run_export_to_dashboard(
     stopped between the stages, and it goes on from there without fitting again.
     """
     export = Export(export) if isinstance(export, str) else export
-    scorings, dashboards = Versions(spark, f"{out_dir}/scoring"), Versions(spark, f"{out_dir}/dashboard")
+    scorings, dashboards = (Versions(spark, posixpath.join(out_dir, name)) for name in ("scoring", "dashboard"))
     request = hashlib.sha256(repr((export, settings)).encode()).hexdigest()[:12]
 
     scored, reported = scorings.newest(), dashboards.newest()

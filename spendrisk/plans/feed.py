@@ -19,10 +19,19 @@ from spendrisk.scaling.joins import Lookup
 from spendrisk.sources.table import REMOVED, Table
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """The feed's transaction columns, each id once."""
-    require_transaction_columns(feed)
-    return feed.select(*TRANSACTION).dropDuplicates([TXN_ID])
+class _Batch:
+    """A feed's transactions, each id once."""
+
+    def __init__(self, feed: DataFrame):
+        require_transaction_columns(feed)
+        self.messages = checkpoint(feed.select(*TRANSACTION).dropDuplicates([TXN_ID]))
+        self.ids = Lookup(self.messages.select(TXN_ID), TXN_ID)
+
+    def merged_histories(self, transactions: DataFrame, cards: Lookup) -> DataFrame:
+        """All cleaned rows of ``cards`` once the messages are merged in, marked by ``_from_feed``."""
+        kept = self.ids.join(cards.join(clean(transactions).select(*TRANSACTION), "semi"), "anti")
+        arrived = clean(self.messages).withColumn("_from_feed", F.lit(True))
+        return stage(kept.withColumn("_from_feed", F.lit(False)).unionByName(arrived), "histories")
 
 
 def merge_feed(transactions: Table, feed: DataFrame) -> DataFrame:
@@ -30,8 +39,9 @@ def merge_feed(transactions: Table, feed: DataFrame) -> DataFrame:
 
     A replaced row keeps the stored values of the columns that the feed does not carry.
     """
-    details = transactions.read().drop(*TRANSACTION[1:]).withColumn("origin", F.lit("replaced"))
-    merged = stage(distinct_messages(feed).join(details, TXN_ID, "left").fillna({"origin": "inserted"}), "merge")
+    batch = _Batch(feed)
+    details = batch.ids.join(transactions.read(), "semi").drop(*TRANSACTION[1:]).withColumn("origin", F.lit("replaced"))
+    merged = stage(batch.messages.join(details, TXN_ID, "left").fillna({"origin": "inserted"}), "merge")
     transactions.add(merged.drop("origin"))
     return merged.select(TXN_ID, "origin")
 
@@ -81,15 +91,3 @@ def score_feed(transactions: DataFrame, feed: DataFrame, scorer: Scorer, rule: R
 
 def _cards(rows: DataFrame) -> Lookup:
     return Lookup(checkpoint(rows.select(CARD).dropna().distinct()), CARD)
-
-
-class _Batch:
-    def __init__(self, feed: DataFrame):
-        self.messages = checkpoint(distinct_messages(feed))
-        self.ids = Lookup(self.messages.select(TXN_ID), TXN_ID)
-
-    def merged_histories(self, transactions: DataFrame, cards: Lookup) -> DataFrame:
-        """All cleaned rows of ``cards`` once the messages are merged in, marked by ``_from_feed``."""
-        kept = self.ids.join(cards.join(clean(transactions).select(*TRANSACTION), "semi"), "anti")
-        arrived = clean(self.messages).withColumn("_from_feed", F.lit(True))
-        return stage(kept.withColumn("_from_feed", F.lit(False)).unionByName(arrived), "histories")

@@ -15,9 +15,10 @@ from spendrisk.ml.evaluation import class_metrics, roc_points
 from spendrisk.operators.cleaning import first_rows
 from spendrisk.operators.distributions import score_histogram
 from spendrisk.operators.nudges import sample_nudge_card
-from spendrisk.operators.patterns import category_rates, day_of_month_surge, hourly_spend
+from spendrisk.operators.patterns import day_of_month_surge, hourly_spend
 from spendrisk.operators.portfolio import tier_counts, top_risk_cards
 from spendrisk.operators.profiles import HABIT_FLAGS, card_profiles
+from spendrisk.operators.tallies import Tallies
 from spendrisk.plans.ingest import RECORD_ID, ingest_export
 from spendrisk.plans.reporting import log_table, write_reports
 from spendrisk.plans.training import Training, train
@@ -120,7 +121,7 @@ def _report(training: Training, scored: DataFrame, profiles: DataFrame, settings
         "feature_importances": lambda: training.forest.top_importances(spark),
         "score_histogram": lambda: score_histogram(scored),
         "hourly_spend": lambda: hourly_spend(scored),
-        "category_rates": lambda: category_rates(scored),
+        "category_rates": lambda: Tallies.of(scored).category_rates(),
         "day_of_month_surge": lambda: day_of_month_surge(scored),
         "tier_counts": lambda: tier_counts(profiles),
         "top_risk_cards": lambda: top_risk_cards(profiles),

@@ -9,6 +9,7 @@ from spendrisk.config import Rule, SourceColumns
 from spendrisk.operators import patterns, triggers
 from spendrisk.operators.cleaning import adapt, clean
 from spendrisk.operators.labels import label_point_in_time, label_transactions
+from spendrisk.operators.tallies import Tallies
 from spendrisk.sources.datasets import POSITION, read_table, transactions, with_position
 
 EVENT_COLUMNS = SourceColumns(
@@ -81,7 +82,7 @@ def label_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_rule_on_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impulse rates per type of web event: the same rule on another source, by configuration alone."""
     events = clean(adapt(with_position(read_table(spark, data_dir, "events")), EVENT_COLUMNS))
-    return patterns.category_rates(label_transactions(events, EVENT_RULE, (TXN_ID, AMOUNT, CATEGORY, POSITION)))
+    return Tallies.of(label_transactions(events, EVENT_RULE, (TXN_ID, AMOUNT, CATEGORY, POSITION))).category_rates()
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

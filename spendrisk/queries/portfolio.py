@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendrisk.operators import distributions, patterns, portfolio
+from spendrisk.operators import distributions, portfolio
 from spendrisk.operators.profiles import card_profiles, risk_summaries, summaries_with_top_category, with_habit_flags
+from spendrisk.operators.tallies import Tallies
 from spendrisk.plans.dashboard import as_cells, run_dashboard
 from spendrisk.plans.scoring import publish_profiles
 from spendrisk.runtime import scratch_path
@@ -35,12 +36,12 @@ def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures."""
     scores = archived_scores(spark, data_dir)
-    return portfolio.portfolio_kpis(risk_summaries(scores), scores)
+    return portfolio.portfolio_kpis(risk_summaries(scores), Tallies.of(scores))
 
 
 def monthly_impulse_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of flagged transactions, month by month."""
-    return patterns.monthly_trend(archived_scores(spark, data_dir))
+    return Tallies.of(archived_scores(spark, data_dir)).monthly_trend()
 
 
 def top_risk_cards(spark: SparkSession, data_dir: str) -> DataFrame:

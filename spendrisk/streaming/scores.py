@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from spendrisk.columns import CARD, CATEGORY, MEAN_SCORE, TIER
 from spendrisk.config import DEFAULT_NUDGES, Nudge, Tiers
 from spendrisk.operators.nudges import short_nudge
-from spendrisk.operators.patterns import monthly_category_trend
 from spendrisk.operators.profiles import risk_summaries
+from spendrisk.operators.tallies import Tallies
 from spendrisk.streaming.jobs import Job, LiveTable
 
 
@@ -38,4 +38,4 @@ def start_card_tiers(
 
 def start_dashboard_trend(scores: DataFrame, job: Job) -> LiveTable:
     """Impulse counts, spend and rate per month and category."""
-    return job.keep_current(monthly_category_trend(scores), "trend", ["month", CATEGORY])
+    return job.keep_current(Tallies.of(scores).monthly_category_trend(), "trend", ["month", CATEGORY])

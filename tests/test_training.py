@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendrisk.columns import MODEL_INPUTS
+from spendrisk.config import Forest, Settings
 from spendrisk.ml import validation
 from spendrisk.ml.forest import OneClassError
 from spendrisk.operators.cleaning import clean
@@ -39,7 +40,7 @@ def awkward(spark):
 
 
 def test_the_forest_has_the_configured_shape(training):
-    forest = training.forest.pipeline.stages[1]
+    ((forest, _),) = training.forest.shards
     assert training.forest.inputs == MODEL_INPUTS
     assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (150, 12, 20)
 
@@ -99,6 +100,19 @@ def test_feed_rows_are_scored_within_their_merged_histories(spark, any_limits, s
     assert_same_rows(in_range.select(columns), brute_force.project(expected, columns))
 
 
+def test_a_sharded_forest_uses_every_row_and_stays_accurate(spark, medium_dir, tmp_path):
+    sharded = train(transactions(spark, medium_dir), Settings(forest=Forest(max_tree_rows=2_500)))
+    parts = [part for part, _ in sharded.forest.shards]
+    assert [part.getNumTrees for part in parts] == [38, 38, 37, 37]
+    assert sum(part.summary.predictions.count() for part in parts) == sum(sharded.sizes.train)
+    assert roc_area_of(*zip(*sharded.holdout.select("impulse_label", "probability").collect())) >= 0.97
+    assert sharded.forest.top_importances(spark, k=24).agg(F.sum("importance")).first()[0] == pytest.approx(1)
+
+    sharded.save(str(tmp_path))
+    reloaded = Scorer.load(spark, str(tmp_path)).forest.predict(sharded.rows.where("is_test"))
+    assert_same_rows(reloaded.select(sharded.holdout.columns), sharded.holdout)
+
+
 def test_the_seed_alone_decides_the_scores(spark, awkward, tmp_path):
     def scores(txns, settings):
         return sorted(publish_scores(txns, str(tmp_path), settings).collect())
@@ -120,9 +134,9 @@ def test_one_class_is_a_clear_error(awkward, card):
 def test_no_forest_sees_the_cards_that_it_is_tested_on(spark, medium_dir, monkeypatch, caplog):
     trained_on, fit = [], validation.fit_forest
 
-    def watched_fit(rows, *arguments):
+    def watched_fit(rows, *arguments, **options):
         trained_on.append({row.cc_num for row in rows.select("cc_num").distinct().collect()})
-        return fit(rows, *arguments)
+        return fit(rows, *arguments, **options)
 
     monkeypatch.setattr(validation, "fit_forest", watched_fit)
     txns = transactions(spark, medium_dir)
