@@ -11,6 +11,7 @@ from spendrisk.columns import LABEL, PROBABILITY
 from spendrisk.functions.numeric import ratio_or_zero, sum_of_entries, zero_if_null
 from spendrisk.functions.risk import predicted_label
 from spendrisk.runtime import checkpoint
+from spendrisk.scaling.limits import for_sketching
 from spendrisk.scaling.slices import with_marks_passed
 from spendrisk.scaling.windows import Lag, Total, over_sequences, running_sum
 
@@ -153,7 +154,7 @@ def approx_roc_points(predictions: DataFrame) -> DataFrame:
     # Ascending doubt is descending probability, the order in which cases get flagged.
     cases = predictions.select(LABEL, (-F.col(PROBABILITY)).alias("doubt"))
     quantiles = F.percentile_approx("doubt", [percent / 100 for percent in range(100)], _QUANTILE_ACCURACY)
-    (bounds,) = cases.where(F.col(LABEL) == 0).agg(quantiles).first()
+    (bounds,) = for_sketching(cases.where(F.col(LABEL) == 0)).agg(quantiles).first()
     marks = [json.dumps({"doubt": bound}) for bound in bounds or ()]
 
     caught = sum_of_entries(F.filter("tally", lambda entry: entry.from_pct <= F.col("fpr_pct")), "count")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendrisk.columns import AMOUNT, CARD, CATEGORY, LABEL, SCORE, TIME
 from spendrisk.functions.clock import month_number, month_text
 from spendrisk.functions.numeric import ratio_or_zero, sum_of_entries
+from spendrisk.scaling.limits import for_sketching
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -78,7 +79,8 @@ def approx_active_cards(txns: DataFrame) -> DataFrame:
     items = {"all": F.lit("all"), "month": month_text(F.col("month")), "category": F.col(CATEGORY)}
     scopes = F.array(*(F.struct(F.lit(scope).alias("scope"), item.alias("item")) for scope, item in items.items()))
     return (
-        txns.groupBy(month_number(F.col(TIME)).alias("month"), CATEGORY)
+        for_sketching(txns)
+        .groupBy(month_number(F.col(TIME)).alias("month"), CATEGORY)
         .agg(F.count("*").alias("n_txns"), F.hll_sketch_agg(CARD, _SKETCH_BITS).alias("cards"))
         .select(F.inline(scopes), "n_txns", "cards")
         .groupBy("scope", "item")
@@ -91,7 +93,8 @@ def approx_amount_quantiles(scores: DataFrame, percents: Sequence[int] = (50, 90
     amounts = F.percentile_approx(AMOUNT, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     quantiles = F.map_from_arrays(F.lit(list(percents)), "amounts")
     return (
-        scores.groupBy(CATEGORY, LABEL)
+        for_sketching(scores)
+        .groupBy(CATEGORY, LABEL)
         .agg(F.count("*").alias("n_txns"), amounts.alias("amounts"))
         .select("*", F.explode(quantiles).alias("pct", "approx_amt"))
         .select(CATEGORY, LABEL, "pct", "n_txns", "approx_amt")

@@ -30,6 +30,7 @@ def session_builder(app_name: str = "spendrisk") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.sql.maxConcurrentOutputFileWriters", "4")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -1,11 +1,11 @@
-"""How much one task, broadcast or stream batch may hold. Limits change plans, never results."""
+"""How much one task, broadcast or stream batch may hold. Limits change plans, never exact results."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,7 @@ MIN_SLICE_ROWS = Limit("spark.spendrisk.minSliceRows", 25_000)
 MAX_SLICE_ROWS = Limit("spark.spendrisk.maxSliceRows", 2_000_000)
 MAX_SLICES = Limit("spark.spendrisk.maxSlices", 100_000)
 MAX_ARRAY_ROWS = Limit("spark.spendrisk.maxArrayRows", 500_000)
+MAX_SKETCHES = Limit("spark.spendrisk.maxSketches", 20_000)
 MAX_BROADCAST_BYTES = Limit("spark.spendrisk.maxBroadcastBytes", 64 * 1024 * 1024)
 BATCH_BYTES_PER_CORE = Limit("spark.spendrisk.batchBytesPerCore", 128 * 1024 * 1024)
 
@@ -49,5 +50,10 @@ def window_partitions(spark: SparkSession, total_rows: int) -> int:
     return min(max(_shuffle_partitions(spark), needed), 2 + total_rows // _MIN_PARTITION_ROWS)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of partitions, since one task merges a group's sketch from each."""
+    return rows.coalesce(MAX_SKETCHES.of(rows.sparkSession))
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -102,6 +102,8 @@ def test_the_command_line_reports_refused_input(spark, awkward_export, tmp_path,
     assert cli.main(["validate", awkward_export, str(tmp_path / "out")]) == 0
     assert cli.main(["validate", "--strict", awkward_export, str(tmp_path / "out")]) == 1
     assert cli.main(["dashboard", str(tmp_path / "absent"), str(tmp_path / "absent"), str(tmp_path / "out")]) == 1
+    assert cli.main(["score", str(tmp_path / "absent"), str(tmp_path / "out")]) == 1
+    assert "Path does not exist" in caplog.text
     assert "is missing or was only partly written" in caplog.text
 
 

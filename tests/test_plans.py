@@ -47,6 +47,18 @@ def test_a_hot_card_still_takes_one_shuffle_and_sort_of_the_rows(spark, awkward_
     assert plan.count("Sort [") == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [features.feature_matrix, labels.point_in_time_labels, loading.card_time_order, evaluation.holdout_roc_points],
+)
+def test_no_filter_is_pushed_into_the_search_for_a_slice(spark, awkward_dir, query):
+    """Such a filter would copy each step of the search twice into the next, and so grow exponentially."""
+    with configured(spark, SLICED):
+        plan = plan_of(query(spark, awkward_dir))
+    assert "<= struct(" in plan
+    assert not re.search(r"Filter .*<= struct\(", plan)
+
+
 def test_labels_read_only_their_columns_and_filter_in_the_scan(spark, small_dir):
     plan = plan_of(labels.impulse_labels(spark, small_dir))
     assert scanned_columns(plan) == {"txn_id", "trans_date_trans_time", "cc_num", "category", "amt"}
