@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from spendrisk.columns import AMOUNT, CARD, CATEGORY, GENDER, TIME, TXN_ID
 
@@ -15,6 +17,10 @@ def _require_positive(settings: object, *names: str) -> None:
             raise ValueError(f"{name} must be at least 1, not {getattr(settings, name)}")
 
 
+def _from_values(kind: type, values: dict) -> Any:
+    return kind(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
+
+
 @dataclass(frozen=True)
 class Rule:
     """Category sets, frames and thresholds of the features and of the impulse label.
@@ -65,6 +71,13 @@ class Rule:
             "min_criteria",
         )
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> Rule:
+        return _from_values(cls, json.loads(text))
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -169,14 +182,10 @@ class Settings:
     @classmethod
     def from_toml(cls, text: str) -> Settings:
         """Read the tables ``rule``, ``forest``, ``tiers`` and ``nudges.<TIER>``. What is left out keeps its default."""
-
-        def build(kind: type, values: dict) -> object:
-            return kind(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
-
         tables = tomllib.loads(text)
-        nudges = {tier: build(Nudge, advice) for tier, advice in tables.pop("nudges", {}).items()}
+        nudges = {tier: _from_values(Nudge, advice) for tier, advice in tables.pop("nudges", {}).items()}
         kinds = {"rule": Rule, "forest": Forest, "tiers": Tiers}
         if unknown := sorted(tables.keys() - kinds.keys()):
             raise ValueError(f"Unknown settings: {', '.join(unknown)}")
-        parts = {name: build(kinds[name], values) for name, values in tables.items()}
+        parts = {name: _from_values(kinds[name], values) for name, values in tables.items()}
         return cls(**parts, nudges={**DEFAULT_NUDGES, **nudges})

@@ -81,12 +81,12 @@ def relabel(transactions: DataFrame, feed: DataFrame, labels: Table, rule: Rule
     return changes.where(label_differs).select(TXN_ID, "old_label", "new_label")
 
 
-def score_feed(transactions: DataFrame, feed: DataFrame, scorer: Scorer, rule: Rule = Rule()) -> DataFrame:
+def score_feed(transactions: DataFrame, feed: DataFrame, scorer: Scorer) -> DataFrame:
     """Features, label and score of each feed row, seen within its card's whole merged history."""
     batch = _Batch(feed)
     histories = batch.merged_histories(transactions, _cards(batch.messages))
-    features = with_features(histories, scorer.category_codes, rule).where("_from_feed").drop("_from_feed")
-    return scorer.forest.score(with_label(features, rule))
+    features = with_features(histories, scorer.category_codes, scorer.rule).where("_from_feed").drop("_from_feed")
+    return scorer.forest.score(with_label(features, scorer.rule))
 
 
 def _cards(rows: DataFrame) -> Lookup:

@@ -22,7 +22,7 @@ from spendrisk.operators.tallies import Tallies
 from spendrisk.plans.ingest import RECORD_ID, ingest_export
 from spendrisk.plans.reporting import log_table, write_reports
 from spendrisk.plans.training import Training, train
-from spendrisk.runtime import stage
+from spendrisk.runtime import shared_folder, stage
 from spendrisk.schemas import SCORES
 from spendrisk.sources.export import ExportLayout
 from spendrisk.sources.folders import Version, Versions
@@ -78,6 +78,7 @@ def run_scoring(
 ) -> ScoringOutput:
     """Load, label, fit once, score every row and publish all results together as one version."""
     export = Export(export) if isinstance(export, str) else export
+    log.info("Scoring %s, with intermediate results in %s", export.path, shared_folder(spark))
     with Versions(spark, out_dir).publish(label) as version:
         output = ScoringOutput(version)
         txns = ingest_export(spark, export.path, output.records_dir, export.layout, export.strict).transactions

@@ -21,7 +21,7 @@ from spendrisk.operators.encoding import fit_category_codes
 from spendrisk.operators.features import lifetime_totals, with_features
 from spendrisk.operators.labels import with_label
 from spendrisk.plans.reporting import log_table
-from spendrisk.runtime import checkpoint, stage
+from spendrisk.runtime import checkpoint, small_table, stage
 from spendrisk.scaling.joins import Lookup
 from spendrisk.sources.folders import Versions
 from spendrisk.sources.table import Table
@@ -37,11 +37,12 @@ def build_feature_table(raw: DataFrame, table: Table, rule: Rule = Rule()) -> No
 
 @dataclass(frozen=True)
 class Scorer:
-    """A forest with what it was fitted against: the category codes and each card's lifetime totals."""
+    """A forest with what it was fitted against: the rule, the category codes and each card's lifetime totals."""
 
     forest: ImpulseForest
     category_codes: Lookup
     card_totals: Lookup
+    rule: Rule
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Scorer:
@@ -51,6 +52,7 @@ class Scorer:
             ImpulseForest.load(f"{path}/forest"),
             Lookup(spark.read.parquet(f"{path}/category_codes"), CATEGORY),
             Lookup(spark.read.parquet(f"{path}/card_totals"), CARD),
+            Rule.from_json(spark.read.text(f"{path}/rule").first().value),
         )
 
 
@@ -79,7 +81,9 @@ class Training:
 
     def save(self, model_dir: str) -> None:
         """Publish what ``Scorer.load`` reads."""
-        with Versions(self.rows.sparkSession, model_dir).publish() as version:
+        spark = self.rows.sparkSession
+        with Versions(spark, model_dir).publish() as version:
+            small_table(spark, [{"value": self.rule.to_json()}], "value string").write.text(f"{version.path}/rule")
             self.forest.save(f"{version.path}/forest")
             self.category_codes.table.write.parquet(f"{version.path}/category_codes")
             lifetime_totals(self.rows, self.rule).write.parquet(f"{version.path}/card_totals")

@@ -12,7 +12,8 @@ def start_export_ingest(lines: DataFrame, job: Job, layout: ExportLayout = Expor
     """Append the accepted records of ``stream_lines`` to a typed table, and quarantine the rest.
 
     Both are partitions of one file sink, ``records/outcome=accepted`` and ``records/outcome=rejected``,
-    so they commit together and exactly once.
+    so they commit together and exactly once. Fields are taken by their place in ``layout``; a file's
+    header is kept under ``outcome=header`` and never stops the stream.
     """
     parsed, path = parse_lines(lines, layout), f"{job.folder}/records"
 

@@ -37,9 +37,10 @@ def start_labelling(feed: DataFrame, job: Job, card_totals: Lookup, rule: Rule =
     return keep_revised(feed, job, "labels", recent_criteria(rule), labels, rule)
 
 
-def start_scoring(feed: DataFrame, job: Job, model_dir: str, rule: Rule = Rule()) -> LiveTable:
-    """The label and risk score of each transaction, from the forest, codes and totals saved in ``model_dir``."""
+def start_scoring(feed: DataFrame, job: Job, model_dir: str) -> LiveTable:
+    """The label and risk score of each transaction, from the model, and under the rule, saved in ``model_dir``."""
     scorer = Scorer.load(feed.sparkSession, model_dir)
+    rule = scorer.rule
 
     def scores(rows: DataFrame) -> DataFrame:
         features = with_codes(with_frozen_lifetime(rows, scorer.card_totals, rule), scorer.category_codes)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendrisk.columns import MODEL_INPUTS
-from spendrisk.config import Forest, Settings
+from spendrisk.config import Forest, Rule, Settings
 from spendrisk.ml import validation
 from spendrisk.ml.forest import OneClassError
 from spendrisk.operators.cleaning import clean
@@ -78,6 +78,17 @@ def test_saving_and_loading_change_no_score(training, scorer):
     assert scorer.forest.inputs == MODEL_INPUTS
 
 
+def test_a_saved_model_scores_under_the_rule_that_it_was_fitted_with(spark, awkward, tmp_path):
+    rule = Rule(impulse_categories=("travel", "🛍_gifts"), long_frame_rows=5, min_criteria=2)
+    train(awkward, replace(FEW_TREES, rule=rule)).save(str(tmp_path))
+    scorer = Scorer.load(spark, str(tmp_path))
+    assert scorer.rule == rule
+
+    columns = ["txn_id", "amt_zscore", "impulse_label"]
+    scored = score_feed(tables.frame(spark, "card_txns", []), awkward, scorer).select(columns)
+    assert_same_rows(scored, brute_force.project(brute_force.labelled(AWKWARD, rule), columns))
+
+
 def test_the_saved_model_is_accurate_on_the_feed(spark, medium_dir, scorer):
     stored, feed = read_table(spark, medium_dir, "card_txns"), read_table(spark, medium_dir, "txn_feed")
     scored = score_feed(stored, feed, scorer).select("impulse_label", "impulse_risk_score").collect()
