@@ -15,7 +15,7 @@ from spendrisk.functions.clock import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_
 from spendrisk.functions.numeric import cents
 from spendrisk.operators.cleaning import has_card_and_time
 from spendrisk.runtime import checkpoint
-from spendrisk.scaling.joins import Lookup
+from spendrisk.scaling.joins import Census, Lookup
 from spendrisk.scaling.limits import MAX_ARRAY_ROWS
 from spendrisk.scaling.windows import over_sequences, running_max, running_min
 
@@ -38,10 +38,10 @@ def cooldown_schedule(scores: DataFrame, min_score: float = 60, pause_seconds: i
     if busy_cards.row_count == 0:
         nudges = _by_folding(moments, pause)
     else:
-        moments = checkpoint(moments.groupBy(CARD, "at").agg(*_covered()))
-        nudges = _by_folding(busy_cards.join(moments, "anti", ["at"]), pause).unionByName(
-            _by_jumping(busy_cards.join(moments, "semi", ["at"]), pause)
-        )
+        cards = Census(moments, CARD, spread_by=["at", "cents"])
+        quiet = busy_cards.join(moments, "anti", cards)
+        busy = checkpoint(busy_cards.join(moments, "semi", cards).groupBy(CARD, "at").agg(*_covered()))
+        nudges = _by_folding(quiet, pause).unionByName(_by_jumping(busy, pause))
     return nudges.select(
         CARD,
         F.col("number").cast("long").alias("nudge_no"),

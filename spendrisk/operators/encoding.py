@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendrisk.columns import CATEGORY, GENDER, TXN_ID
+from spendrisk.columns import CATEGORY, GENDER
 from spendrisk.functions.numeric import flag
 from spendrisk.operators.ordering import with_rank
 from spendrisk.runtime import checkpoint
-from spendrisk.scaling.joins import Lookup
+from spendrisk.scaling.joins import Census, Lookup
 
 CATEGORY_CODE = "category_enc"
 
@@ -26,9 +24,9 @@ def fit_category_codes(txns: DataFrame) -> Lookup:
     return Lookup(checkpoint(ranked.select(CATEGORY, (F.col("rank") - 1).cast("int").alias(CATEGORY_CODE))), CATEGORY)
 
 
-def with_codes(txns: DataFrame, category_codes: Lookup, row_id: Sequence[str] = (TXN_ID,)) -> DataFrame:
+def with_codes(txns: DataFrame, category_codes: Lookup, categories: Census) -> DataFrame:
     """Add ``gender_enc`` and ``category_enc``. A category without a code gets the next free one."""
-    return category_codes.join(txns, spread_by=row_id).withColumns(
+    return category_codes.join(txns, census=categories).withColumns(
         {
             "gender_enc": flag(F.col(GENDER) == "M"),
             CATEGORY_CODE: F.coalesce(CATEGORY_CODE, F.lit(category_codes.row_count)),

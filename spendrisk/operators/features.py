@@ -17,7 +17,7 @@ from spendrisk.config import Rule
 from spendrisk.functions.clock import epoch_seconds
 from spendrisk.functions.numeric import EPSILON, cents, finite_or_zero, flag, ratio_or_zero, zero_if_null
 from spendrisk.operators.encoding import with_codes
-from spendrisk.scaling.joins import Lookup
+from spendrisk.scaling.joins import Census, Lookup
 from spendrisk.scaling.windows import Lag, Measure, RecentCount, Total, Trailing, over_sequences, running_sum
 
 # The row features that measures read. The rest are added after the shuffle, to keep it narrow.
@@ -199,7 +199,8 @@ def with_features(
     """The six transaction columns, all 26 features, and then any other columns of ``txns``."""
     others = [name for name in txns.columns if name not in (*TRANSACTION, *FEATURES)]
     features = with_history(txns, [recent_behaviour(rule), lifetime_behaviour(rule)], rule, tie_breakers)
-    return with_codes(features, category_codes, tie_breakers).select(*TRANSACTION, *FEATURES, *others)
+    categories = Census(txns, CATEGORY, spread_by=tie_breakers)
+    return with_codes(features, category_codes, categories).select(*TRANSACTION, *FEATURES, *others)
 
 
 def lifetime_totals(txns: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -212,9 +213,9 @@ def lifetime_totals(txns: DataFrame, rule: Rule = Rule()) -> DataFrame:
     )
 
 
-def with_frozen_lifetime(rows: DataFrame, totals: Lookup, rule: Rule = Rule()) -> DataFrame:
+def with_frozen_lifetime(rows: DataFrame, totals: Lookup, cards: Census, rule: Rule = Rule()) -> DataFrame:
     """Add ``lifetime_behaviour`` from stored totals. An unknown card has no baseline and statistics of 0."""
-    return lifetime_behaviour(rule).derive(totals.join(rows))
+    return lifetime_behaviour(rule).derive(totals.join(rows, census=cards))
 
 
 def card_spend_stats(txns: DataFrame, rule: Rule = Rule()) -> DataFrame:

@@ -15,7 +15,7 @@ from spendrisk.operators.features import with_features
 from spendrisk.operators.labels import label_transactions, with_label
 from spendrisk.plans.training import Scorer
 from spendrisk.runtime import checkpoint, stage
-from spendrisk.scaling.joins import Lookup
+from spendrisk.scaling.joins import Census, Lookup
 from spendrisk.sources.table import REMOVED, Table
 
 
@@ -27,9 +27,9 @@ class _Batch:
         self.messages = checkpoint(feed.select(*TRANSACTION).dropDuplicates([TXN_ID]))
         self.ids = Lookup(self.messages.select(TXN_ID), TXN_ID)
 
-    def merged_histories(self, transactions: DataFrame, cards: Lookup) -> DataFrame:
+    def merged_histories(self, transactions: DataFrame, cards: Lookup, census: Census) -> DataFrame:
         """All cleaned rows of ``cards`` once the messages are merged in, marked by ``_from_feed``."""
-        kept = self.ids.join(cards.join(clean(transactions).select(*TRANSACTION), "semi"), "anti")
+        kept = self.ids.join(cards.join(clean(transactions).select(*TRANSACTION), "semi", census), "anti")
         arrived = clean(self.messages).withColumn("_from_feed", F.lit(True))
         return stage(kept.withColumn("_from_feed", F.lit(False)).unionByName(arrived), "histories")
 
@@ -62,12 +62,13 @@ def relabel(transactions: DataFrame, feed: DataFrame, labels: Table, rule: Rule
     stored = labels.read()
     former_cards = batch.ids.join(stored, "semi").select(CARD)
     touched = _cards(batch.messages.select(CARD).union(former_cards))
+    census = Census(transactions, CARD)
 
     def side(rows: DataFrame, age: str) -> DataFrame:
         return rows.select(TXN_ID, F.col(CARD).alias(f"{age}_card"), F.col(LABEL).alias(f"{age}_label"))
 
-    old = side(touched.join(stored, "semi"), "old")
-    new = side(label_transactions(batch.merged_histories(transactions, touched), rule), "new")
+    old = side(touched.join(stored, "semi", census), "old")
+    new = side(label_transactions(batch.merged_histories(transactions, touched, census), rule), "new")
     label_differs = ~F.col("old_label").eqNullSafe(F.col("new_label"))
     changes = checkpoint(old.join(new, TXN_ID, "full").where(label_differs | (F.col("old_card") != F.col("new_card"))))
     labels.add(
@@ -84,7 +85,7 @@ def relabel(transactions: DataFrame, feed: DataFrame, labels: Table, rule: Rule
 def score_feed(transactions: DataFrame, feed: DataFrame, scorer: Scorer) -> DataFrame:
     """Features, label and score of each feed row, seen within its card's whole merged history."""
     batch = _Batch(feed)
-    histories = batch.merged_histories(transactions, _cards(batch.messages))
+    histories = batch.merged_histories(transactions, _cards(batch.messages), Census(transactions, CARD))
     features = with_features(histories, scorer.category_codes, scorer.rule).where("_from_feed").drop("_from_feed")
     return scorer.forest.score(with_label(features, scorer.rule))
 

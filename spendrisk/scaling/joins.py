@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from spendrisk.columns import TXN_ID
 from spendrisk.functions.numeric import zero_if_null
@@ -18,65 +19,87 @@ _HASH_ENTRY_BYTES = 32
 _FIELD_BYTES = 8
 
 
-class Lookup:
-    """A stored or checkpointed table of scalar columns with one row per key.
+class Census:
+    """How the rows of a stored table are spread over a key.
 
-    It is measured once, however many times it is joined.
+    It is taken at most once, and only if a join has to shuffle. It then serves every join of those
+    rows, or of rows derived from them, so that no join computes its own input twice. ``spread_by``
+    names the columns that tell the rows of one key apart.
     """
 
+    def __init__(self, rows: DataFrame, *keys: str, spread_by: Sequence[str] = (TXN_ID,)):
+        self.hashes = rows.select(F.xxhash64(*keys).alias("_key_hash"))
+        self.spread_by = list(spread_by)
+
+    @cached_property
+    def row_count(self) -> int:
+        return self.hashes.count()
+
+    @cached_property
+    def hot_keys(self) -> DataFrame:
+        """The key hashes that fill more than a slice, and how many slices each fills.
+
+        There is at most one row per slice. The checkpoint makes both sides of a join see the same ones.
+        """
+        size = slice_rows(self.hashes.sparkSession, self.row_count)
+        stride = min(SAMPLES_PER_SLICE, size)
+        return checkpoint(
+            self.hashes.sample(fraction=stride / size, seed=0)
+            .groupBy("_key_hash")
+            .agg(F.ceil(F.count("*") / stride).alias("_copies"))
+            .where(F.col("_copies") > 1)
+        )
+
+
+class Lookup:
+    """A stored or checkpointed table with one row per key. It is measured once, however often it is joined."""
+
     def __init__(self, table: DataFrame, *keys: str):
         self.table = table
         self.keys = list(keys)
 
     @cached_property
     def _size(self) -> tuple[int, int]:
-        texts = [zero_if_null(F.octet_length(name)) for name, kind in self.table.dtypes if kind == "string"]
-        row_bytes = sum(texts, F.lit(_HASH_ENTRY_BYTES + _FIELD_BYTES * len(self.table.columns)))
+        row_bytes = sum(map(_field_bytes, self.table.schema), F.lit(_HASH_ENTRY_BYTES))
         return tuple(self.table.agg(F.count("*"), zero_if_null(F.sum(row_bytes))).first())
 
     @property
     def row_count(self) -> int:
         return self._size[0]
 
-    def join(self, rows: DataFrame, how: str = "left", spread_by: Sequence[str] = (TXN_ID,)) -> DataFrame:
+    @property
+    def fits_broadcast(self) -> bool:
+        return self._size[1] <= MAX_BROADCAST_BYTES.of(self.table.sparkSession)
+
+    def join(self, rows: DataFrame, how: str = "left", census: Census | None = None) -> DataFrame:
         """Join ``rows`` to the table: inner, left, semi or anti.
 
-        A table within the broadcast limit is broadcast. Otherwise both sides are shuffled, and
-        the rows of each hot key are spread by ``spread_by`` over copies of that key's entry. If
-        ``rows`` are few, only the entries that they name take part.
+        A table within the broadcast limit is broadcast. Otherwise both sides are shuffled once.
+        Pass a ``census`` unless the key is unique in ``rows``: the rows of each hot key are then
+        spread over copies of its entry, and if the rows are few, only their entries take part.
         """
-        limit = MAX_BROADCAST_BYTES.of(rows.sparkSession)
-        if self._size[1] <= limit:
+        if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-
-        key_hash = F.xxhash64(*self.keys)
-        hashes = rows.select(key_hash.alias("_key_hash"))
-        total_rows = hashes.count()
-        same_key = key_hash == F.col("_key_hash")
-
         entries = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
-        if total_rows * (_HASH_ENTRY_BYTES + _FIELD_BYTES) <= limit:
-            entries = entries.join(F.broadcast(hashes.distinct()), same_key, "semi")
-
-        hot = F.broadcast(_hot_keys(hashes, total_rows))
+        # Without the hints, Spark could still broadcast the table on a size estimate that is too low.
+        if census is None:
+            return rows.join(entries.hint("merge"), self.keys, how)
+
+        same_key = F.xxhash64(*self.keys) == F.col("_key_hash")
+        if census.row_count * (_HASH_ENTRY_BYTES + _FIELD_BYTES) <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
+            entries = entries.join(F.broadcast(census.hashes.distinct()), same_key, "semi")
+        hot = F.broadcast(census.hot_keys)
         copies = F.coalesce("_copies", F.lit(1))
-        salted = rows.join(hot, same_key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), copies))
+        salted = rows.join(hot, same_key, "left").withColumn("_salt", F.pmod(F.xxhash64(*census.spread_by), copies))
         entries = entries.join(hot, same_key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        # Without the hint, Spark could still broadcast the table on a size estimate that is too low.
         entries = entries.drop(*hot.columns).hint("merge")
         return salted.drop(*hot.columns).join(entries, [*self.keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(hashes: DataFrame, total_rows: int) -> DataFrame:
-    """The key hashes that fill more than a slice, and how many slices each fills.
-
-    There is at most one row per slice. The checkpoint makes both sides of a join see the same ones.
-    """
-    size = slice_rows(hashes.sparkSession, total_rows)
-    stride = min(SAMPLES_PER_SLICE, size)
-    return checkpoint(
-        hashes.sample(fraction=stride / size, seed=0)
-        .groupBy("_key_hash")
-        .agg(F.ceil(F.count("*") / stride).alias("_copies"))
-        .where(F.col("_copies") > 1)
-    )
+def _field_bytes(field: StructField) -> Column:
+    """About how much room a value takes; a nested one is reckoned by its length as JSON."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        return _FIELD_BYTES + zero_if_null(F.octet_length(field.name))
+    if isinstance(field.dataType, AtomicType):
+        return F.lit(_FIELD_BYTES)
+    return _FIELD_BYTES + zero_if_null(F.octet_length(F.to_json(field.name)))

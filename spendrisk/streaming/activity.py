@@ -15,7 +15,7 @@ from spendrisk.functions.clock import hour_start
 from spendrisk.functions.numeric import money_sum
 from spendrisk.operators.sprees import CHAIN, merge_chains, purchase_spans, with_chain
 from spendrisk.runtime import checkpoint
-from spendrisk.scaling.joins import Lookup
+from spendrisk.scaling.joins import Census, Lookup
 from spendrisk.sources.table import REMOVED
 from spendrisk.streaming.feed import first_deliveries
 from spendrisk.streaming.jobs import Job, LiveTable, add_once
@@ -57,7 +57,8 @@ def start_rapid_repeat_runs(feed: DataFrame, job: Job, rule: Rule = Rule()) -> L
     def add_batch(arrivals: DataFrame, batch: int) -> None:
         spans = checkpoint(purchase_spans(arrivals, pause).withColumn("is_new", F.lit(True)))
         if batch > 0:
-            stored = Lookup(spans.select(CARD).distinct(), CARD).join(table.read(), "semi", ["started_at"])
+            cards = Census(table.read(), CARD, spread_by=["started_at"])
+            stored = Lookup(spans.select(CARD).distinct(), CARD).join(table.read(), "semi", cards)
             spans = stored.withColumn("is_new", F.lit(False)).unionByName(spans)
         add_once(table, _run_changes(with_chain(spans, pause)), batch)
 

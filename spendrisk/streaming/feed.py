@@ -13,7 +13,7 @@ from spendrisk.functions.clock import epoch_seconds, period_number
 from spendrisk.operators.cleaning import clean
 from spendrisk.operators.features import HistoryFeature, with_history
 from spendrisk.runtime import checkpoint
-from spendrisk.scaling.joins import Lookup
+from spendrisk.scaling.joins import Census, Lookup
 from spendrisk.scaling.windows import rows_looked_back
 from spendrisk.streaming.jobs import Job, LiveTable, add_once
 
@@ -44,7 +44,7 @@ def keep_revised(
     job: Job,
     name: str,
     feature: HistoryFeature,
-    result: Callable[[DataFrame], DataFrame],
+    result: Callable[[DataFrame, DataFrame], DataFrame],
     rule: Rule = Rule(),
 ) -> LiveTable:
     """Keep a table with a row per transaction current, when that row depends on the card's recent past.
@@ -61,9 +61,9 @@ def keep_revised(
             nearby = history.read().withColumn(_STALE, F.lit(True))
         else:
             cards = Lookup(checkpoint(history.last_added().select(CARD).distinct()), CARD)
-            touched = cards.join(history.read(), "semi")
+            touched = cards.join(history.read(), "semi", Census(history.read(), CARD))
             nearby = rows_near_batch(touched, batch, rows_looked_back(feature.measures), rule.velocity_seconds)
-        add_once(table, result(with_history(nearby, [feature], rule).where(_STALE)), batch)
+        add_once(table, result(with_history(nearby, [feature], rule).where(_STALE), nearby), batch)
 
     return LiveTable(job.for_each_update(first_deliveries(feed), revise), table.read)
 
@@ -93,4 +93,5 @@ def rows_near_batch(history: DataFrame, batch: int, reach_rows: int, reach_secon
         .where("is_read")
         .select(CARD, _PERIOD, _STALE)
     )
-    return checkpoint(Lookup(checkpoint(needed), CARD, _PERIOD).join(rows, "inner").drop(_PERIOD))
+    periods = Census(rows, CARD, _PERIOD)
+    return checkpoint(Lookup(checkpoint(needed), CARD, _PERIOD).join(rows, "inner", periods).drop(_PERIOD))

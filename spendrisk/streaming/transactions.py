@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendrisk.columns import CARD, LABEL, RAW_SCORE, SCORE, TIME, TXN_ID, VELOCITY
+from spendrisk.columns import CARD, CATEGORY, LABEL, RAW_SCORE, SCORE, TIME, TXN_ID, VELOCITY
 from spendrisk.config import Rule
 from spendrisk.operators.encoding import with_codes
 from spendrisk.operators.features import recent_behaviour, velocity, with_frozen_lifetime
 from spendrisk.operators.labels import recent_criteria, with_label
 from spendrisk.plans.training import Scorer
-from spendrisk.scaling.joins import Lookup
+from spendrisk.scaling.joins import Census, Lookup
 from spendrisk.streaming.feed import keep_revised
 from spendrisk.streaming.jobs import Job, LiveTable
 
@@ -22,7 +22,7 @@ def start_velocity_alerts(feed: DataFrame, job: Job, rule: Rule = Rule()) -> Liv
     A late row can only raise a velocity, so no alert is ever withdrawn.
     """
 
-    def alerts(rows: DataFrame) -> DataFrame:
+    def alerts(rows: DataFrame, stored: DataFrame) -> DataFrame:
         return rows.where(F.col(VELOCITY) >= rule.min_velocity).select(TXN_ID, CARD, TIME, VELOCITY)
 
     return keep_revised(feed, job, "alerts", velocity(rule), alerts, rule)
@@ -31,8 +31,9 @@ def start_velocity_alerts(feed: DataFrame, job: Job, rule: Rule = Rule()) -> Liv
 def start_labelling(feed: DataFrame, job: Job, card_totals: Lookup, rule: Rule = Rule()) -> LiveTable:
     """The impulse label of each transaction, with month-end baselines frozen in ``card_totals``."""
 
-    def labels(rows: DataFrame) -> DataFrame:
-        return with_label(with_frozen_lifetime(rows, card_totals, rule), rule).select(TXN_ID, CARD, RAW_SCORE, LABEL)
+    def labels(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        features = with_frozen_lifetime(rows, card_totals, Census(stored, CARD), rule)
+        return with_label(features, rule).select(TXN_ID, CARD, RAW_SCORE, LABEL)
 
     return keep_revised(feed, job, "labels", recent_criteria(rule), labels, rule)
 
@@ -42,8 +43,9 @@ def start_scoring(feed: DataFrame, job: Job, model_dir: str) -> LiveTable:
     scorer = Scorer.load(feed.sparkSession, model_dir)
     rule = scorer.rule
 
-    def scores(rows: DataFrame) -> DataFrame:
-        features = with_codes(with_frozen_lifetime(rows, scorer.card_totals, rule), scorer.category_codes)
+    def scores(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        features = with_frozen_lifetime(rows, scorer.card_totals, Census(stored, CARD), rule)
+        features = with_codes(features, scorer.category_codes, Census(stored, CATEGORY))
         return scorer.forest.score(with_label(features, rule)).select(TXN_ID, CARD, LABEL, SCORE)
 
     return keep_revised(feed, job, "scores", recent_behaviour(rule), scores, rule)
