@@ -52,7 +52,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 class Adam:
     """Adam (Kingma and Ba, 2015) on named arrays, which it updates in place."""
 
-    def __init__(self, weights: dict[str, np.ndarray], l1: Mapping[str, float] | None = None):
+    def __init__(self, weights: dict[str, np.ndarray], l1: Mapping[str, np.ndarray] | None = None):
         self.weights, self.l1, self.steps = weights, l1 or {}, 0
         self.means = {name: np.zeros_like(values) for name, values in weights.items()}
         self.squares = {name: np.zeros_like(values) for name, values in weights.items()}

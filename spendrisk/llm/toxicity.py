@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +37,10 @@ class ChainTraining:
     sample: SampleBound = SampleBound()
     max_words: int = 2_000
     folds: int = 3
-    steps: int = 150
+    steps: int = 200
     rate: float = 0.5
-    l1: float = 0.5
-    l2: float = 0.01
+    l1: float = 1.0
+    l2: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -102,20 +103,22 @@ def fit_chain(
     Without examples, every probability is 0.5.
     """
     examples = examples.select(TEXT, *categories).dropna(subset=list(categories))
-    vocabulary = _telling_words(examples, categories, training.max_words)
+    telling = _telling_words(examples, categories, training.max_words)
+    vocabulary, strengths = tuple(telling), np.array(list(telling.values()))
     known_words = F.array_intersect(_distinct_words(), constant(vocabulary, "array<string>"))
     sample = collect_sample(examples, known_words, training.sample)
     presence = _Presence.of(sample["features"].combine_chunks(), vocabulary)
+    fit = partial(_fit_link, presence, strengths, training)
     fold = np.arange(len(sample)) % training.folds
 
     links, earlier = {}, np.empty((len(sample), 0))
     for category in categories:
         targets = sample[category].to_numpy()
-        links[category] = _fit_link(presence, earlier, targets, fold >= 0, training)
+        links[category] = fit(earlier, targets, fold >= 0)
         if category != categories[-1]:
             out_of_fold = np.empty(len(sample))
             for held in range(training.folds):
-                link = _fit_link(presence, earlier, targets, fold != held, training)
+                link = fit(earlier, targets, fold != held)
                 out_of_fold[fold == held] = presence.probabilities(link, earlier)[fold == held]
             earlier = np.column_stack([earlier, out_of_fold])
     return ToxicityChain(vocabulary, links)
@@ -125,8 +128,8 @@ def _distinct_words() -> Column:
     return F.array_distinct(find_all(F.lower(text_or_empty()), ALPHANUMERIC))
 
 
-def _telling_words(examples: DataFrame, categories: Sequence[str], limit: int) -> tuple[str, ...]:
-    """The words that are most over-represented in some category, by the G statistic."""
+def _telling_words(examples: DataFrame, categories: Sequence[str], limit: int) -> dict[str, float]:
+    """The words that are most over-represented in some category, each with its G statistic."""
     counts = [F.count("*").alias("_texts"), *(F.count_if(F.col(name) == 1).alias(name) for name in categories)]
     totals = examples.agg(*counts).first()
 
@@ -145,21 +148,26 @@ def _telling_words(examples: DataFrame, categories: Sequence[str], limit: int) -
         .where(F.col("strength") >= _SIGNIFICANT)
         .orderBy(F.desc("strength"), "_word")
     )
-    return tuple(row["_word"] for row in ranked.take(limit))
+    return dict(ranked.take(limit))
 
 
 def _fit_link(
-    presence: _Presence, earlier: np.ndarray, targets: np.ndarray, used: np.ndarray, training: ChainTraining
+    presence: _Presence,
+    strengths: np.ndarray,
+    training: ChainTraining,
+    earlier: np.ndarray,
+    targets: np.ndarray,
+    used: np.ndarray,
 ) -> dict[str, np.ndarray]:
-    """Logistic regression on the ``used`` rows, with an elastic-net penalty."""
+    """Logistic regression on the ``used`` rows, with an elastic-net penalty that is milder for stronger words."""
     log_odds = np.log((targets[used].sum() + 0.5) / ((1 - targets[used]).sum() + 0.5))
     link = {"words": np.zeros(presence.word_count), "earlier": np.zeros(earlier.shape[1]), "bias": np.array([log_odds])}
-    optimiser = Adam(link, l1={"words": training.l1})
+    optimiser = Adam(link, l1={"words": training.l1 / strengths})
     for step in range(training.steps):
         errors = (presence.probabilities(link, earlier) - targets) * used
         by_word = np.bincount(presence.words, errors[presence.texts], presence.word_count)
         gradients = {
-            "words": by_word + training.l2 * link["words"],
+            "words": by_word + training.l2 / strengths * link["words"],
             "earlier": errors @ earlier + training.l2 * link["earlier"],
             "bias": errors.sum(keepdims=True),
         }
