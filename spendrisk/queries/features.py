@@ -11,6 +11,7 @@ from spendrisk.operators.encoding import CATEGORY_CODE, fit_category_codes, with
 from spendrisk.operators.labels import with_label
 from spendrisk.plans.training import build_feature_table
 from spendrisk.runtime import scratch_path
+from spendrisk.scaling.joins import Census
 from spendrisk.sources.datasets import read_table, transactions
 from spendrisk.sources.table import Table
 
@@ -38,7 +39,7 @@ def calendar_trigger_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_gender_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category flags, and category and gender as numbers."""
     txns, flags = transactions(spark, data_dir), features.category_columns()
-    encoded = with_codes(txns.withColumns(flags), fit_category_codes(txns))
+    encoded = with_codes(txns.withColumns(flags), fit_category_codes(txns), Census(txns, CATEGORY))
     return encoded.select(TXN_ID, CATEGORY, *flags, "gender_enc", CATEGORY_CODE)
 
 
