@@ -36,7 +36,7 @@ def hard_cases():
         texts.append(edited)
     texts += [stream[start : start + 100] for start in range(0, 300, 10)]
     texts += [made_up_words("template", 70) + made_up_words(page, rng.randint(8, 50)) for page in range(50)]
-    texts += [made_up_words("at", 104), made_up_words("at", 79), made_up_words("below", 104), made_up_words("below", 78)]
+    texts += [made_up_words(*pair) for pair in [("at", 104), ("at", 79), ("below", 104), ("below", 78)]]
     texts += [["One", "TWO"], ["one", "two"], ["two", "one"], ["É"], ["é"], ["a"] * 5, ["a"] * 50, ["a"] * 4]
     return list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
 

@@ -42,7 +42,8 @@ def test_attention_finds_the_passage_that_decides(spark, model):
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     weights = {name: rng.normal(0, 0.5, values.shape) for name, values in _initial_weights(QUICK, rng).items()}
-    bags, targets = [passage_features(text, 64) for text in (with_junk_passage(0, 3), "", prose(1))], np.array([0, 1, 1])
+    bags = [passage_features(text, 64) for text in (with_junk_passage(0, 3), "", prose(1))]
+    targets = np.array([0, 1, 1])
 
     def loss(name, change):
         scores = _Forward(weights | {name: weights[name] + change}, bags).scores
@@ -63,7 +64,8 @@ def test_held_out_documents_are_judged_right(spark, medium_dir):
 
 
 def test_awkward_rows(spark):
-    labels = spark.createDataFrame([(1, 0), (2, None), (None, 1), (6, 0), (7, 1), (7, 0), (8, 1)], ["doc_id", "quality"])
+    marks = [(1, 0), (2, None), (None, 1), (6, 0), (7, 1), (7, 0), (8, 1)]
+    labels = spark.createDataFrame(marks, ["doc_id", "quality"])
     rows = fit_quality_model(awkward(spark), labels, training=QUICK).assess(awkward(spark)).collect()
     assert_one_result_per_row(rows)
     assessed = {row.doc_id: row[1:] for row in rows}

@@ -13,7 +13,7 @@ from spendrisk.llm.token_counts import UnigramVocabulary, count_tokens
 from tests.llm.corpora import AWKWARD_ROWS, awkward, documents
 from tests.support import assert_same_rows
 
-TYING_SCORES = st.dictionaries(st.text("ab▁\n", min_size=1, max_size=3), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1)
+TYING_SCORES = st.dictionaries(st.text("ab▁\n", min_size=1, max_size=3), st.integers(-3, -1).map(float), min_size=1)
 
 
 def unigram_model(scores, byte_fallback):
