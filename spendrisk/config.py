@@ -83,25 +83,27 @@ class Rule:
 class Forest:
     """The random forest and the hold-out that it is tested on.
 
-    MLlib works and keeps state for every pair of row and tree. Beyond ``max_tree_rows`` training
-    rows, far more than a tree of this depth can tell apart, rows and trees are therefore dealt into
-    up to 30 shards: every row still trains some trees, and every tree sees a whole shard.
+    The forest is fitted on a seeded sample of at most ``max_training_rows`` of the training rows,
+    with their share of each class. That is already hundreds of rows for every leaf that a tree of
+    this depth can have. Labels, the hold-out and scores always cover all rows.
 
-    MLlib draws its bootstrap per partition. Set ``partitions`` to repeat a fit on a cluster of
-    another size; by default the number follows the training rows and the cores.
+    MLlib draws its bootstrap per partition, so ``partitions`` is a setting of the model, like the
+    seed. The same settings and rows give the same forest on any cluster.
     """
 
     trees: int = 150
     max_depth: int = 12
     min_leaf_rows: int = 20
     max_bins: int = 64
-    max_tree_rows: int = 100_000_000
+    max_training_rows: int = 1_000_000
     test_fraction: float = 0.2
     seed: int = 42
-    partitions: int | None = None
+    partitions: int = 8
 
     def __post_init__(self) -> None:
-        _require_positive(self, "trees", "max_depth", "min_leaf_rows", "max_bins", "max_tree_rows")
+        _require_positive(self, "trees", "max_depth", "min_leaf_rows", "max_bins", "partitions")
+        if self.max_training_rows < 2:
+            raise ValueError(f"max_training_rows must be at least 2, not {self.max_training_rows}")
         if not 0 <= self.test_fraction < 1:
             raise ValueError(f"test_fraction must be at least 0 and below 1, not {self.test_fraction}")
 

@@ -61,6 +61,22 @@ def with_test_flag(labelled: DataFrame, sizes: SplitSizes, seed: int = Forest.se
     return labelled.withColumn(IS_TEST, held_normal | held_impulse)
 
 
+def stratified_sample(
+    labelled: DataFrame, rows_by_label: tuple[int, int], max_rows: int, seed: int = Forest.seed, row_id: str = TXN_ID
+) -> tuple[DataFrame, tuple[int, int]]:
+    """At most ``max_rows`` random rows, with both classes in their proportions, and how many each class has.
+
+    The sample is a filter on ``labelled``, so the other rows are never shuffled.
+    """
+    if sum(rows_by_label) <= max_rows:
+        return labelled, rows_by_label
+    impulse = min(max(round(Fraction(rows_by_label[1] * max_rows, sum(rows_by_label))), 1), max_rows - 1)
+    sizes = (max_rows - impulse, impulse)
+    quotas = [(F.col(LABEL) == label, rows) for label, rows in enumerate(sizes)]
+    is_normal, is_impulse = among_smallest(labelled, random_order(row_id, seed + 1), quotas)
+    return labelled.where(is_normal | is_impulse), sizes
+
+
 def with_card_fold(rows: DataFrame, folds: int = 3, seed: int = Forest.seed) -> DataFrame:
     """Add ``fold``, the same for all rows of a card. The folds' numbers of cards differ by at most one."""
     cards = checkpoint(rows.select(CARD).distinct())

@@ -17,7 +17,7 @@ from spendrisk.config import Forest, Settings
 from spendrisk.scaling import limits
 
 # For tests of what happens around a forest. Tests of its quality use the full one.
-FEW_TREES = Settings(forest=Forest(trees=8, max_depth=5, min_leaf_rows=3))
+FEW_TREES = Settings(forest=Forest(trees=8, max_depth=5, min_leaf_rows=3, partitions=2))
 
 # Limits so low that even a small table is cut into slices, salted, and never broadcast or folded whole.
 TIGHT_LIMITS = {

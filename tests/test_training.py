@@ -1,6 +1,9 @@
 import logging
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +23,17 @@ from tests.support import FEW_TREES, assert_same_rows, roc_area_of
 
 AWKWARD = tables.transactions()
 
+SCORE_ON_THREE_CORES = """
+import sys
+from spendrisk.plans.training import train
+from spendrisk.runtime import session_builder
+from spendrisk.sources.datasets import transactions
+
+spark = session_builder().master("local[3]").config("spark.sql.shuffle.partitions", 5).getOrCreate()
+training = train(transactions(spark, sys.argv[1]))
+training.forest.predict(training.rows).select("txn_id", "probability").write.parquet(sys.argv[2])
+"""
+
 
 @pytest.fixture(scope="module")
 def training(spark, medium_dir):
@@ -40,7 +54,7 @@ def awkward(spark):
 
 
 def test_the_forest_has_the_configured_shape(training):
-    ((forest, _),) = training.forest.shards
+    forest = training.forest.trees
     assert training.forest.inputs == MODEL_INPUTS
     assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (150, 12, 20)
 
@@ -111,20 +125,28 @@ def test_feed_rows_are_scored_within_their_merged_histories(spark, any_limits, s
     assert_same_rows(in_range.select(columns), brute_force.project(expected, columns))
 
 
-def test_a_sharded_forest_uses_every_row_and_stays_accurate(spark, medium_dir, tmp_path):
-    sharded = train(transactions(spark, medium_dir), Settings(forest=Forest(max_tree_rows=2_500)))
-    parts = [part for part, _ in sharded.forest.shards]
-    assert [part.getNumTrees for part in parts] == [38, 38, 37, 37]
-    assert sum(part.summary.predictions.count() for part in parts) == sum(sharded.sizes.train)
-    assert roc_area_of(*zip(*sharded.holdout.select("impulse_label", "probability").collect())) >= 0.97
-    assert sharded.forest.top_importances(spark, k=24).agg(F.sum("importance")).first()[0] == pytest.approx(1)
+def test_a_bounded_fit_still_evaluates_and_scores_every_row(spark, medium_dir, training):
+    bounded = train(transactions(spark, medium_dir), Settings(forest=Forest(max_training_rows=2_500)))
+    fitted = bounded.forest.trees.summary.predictions.groupBy("impulse_label").agg(F.count("*"), F.sum("_weight"))
+    impulse = round(2_500 * training.sizes.train[1] / sum(training.sizes.train))
+    assert_same_rows(fitted, [(0.0, 2_500 - impulse, 1_250.0), (1.0, impulse, 1_250.0)])
+
+    summary = bounded.evaluate().first()
+    assert (summary.n_train, summary.n_test) == (sum(training.sizes.train), sum(training.sizes.test))
+    assert summary.tp + summary.fp + summary.fn + summary.tn == summary.n_test
+    assert summary.roc_area >= 0.97
+    assert bounded.forest.score(bounded.rows).where("impulse_risk_score >= 0").count() == training.rows.count()
+
 
-    sharded.save(str(tmp_path))
-    reloaded = Scorer.load(spark, str(tmp_path)).forest.predict(sharded.rows.where("is_test"))
-    assert_same_rows(reloaded.select(sharded.holdout.columns), sharded.holdout)
+def test_another_number_of_cores_gives_the_same_forest(spark, medium_dir, training, tmp_path):
+    command = [sys.executable, "-c", SCORE_ON_THREE_CORES, medium_dir, str(tmp_path / "scores")]
+    subprocess.run(command, check=True, cwd=Path(__file__).parents[1], timeout=600)
+    here = sorted(training.forest.predict(training.rows).select("txn_id", "probability").collect())
+    assert len(here) >= 10_000
+    assert sorted(spark.read.parquet(str(tmp_path / "scores")).collect()) == here
 
 
-def test_the_seed_alone_decides_the_scores(spark, awkward, tmp_path):
+def test_scores_follow_the_seed_and_not_the_layout_of_the_rows(spark, awkward, tmp_path):
     def scores(txns, settings):
         return sorted(publish_scores(txns, str(tmp_path), settings).collect())
 
