@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.columns import CARD, LABEL, SCORE
@@ -16,6 +18,11 @@ from spendrisk.runtime import checkpoint, concurrently
 
 COORDINATES = ("risk_share", "impulse_share", "night_share", "weekend_share")
 
+_TOLERANCE = 1e-4
+_ROUNDING_ERROR = 1e-9
+
+Point = list[float]
+
 
 def spender_segments(
     scores: DataFrame, segments: int = 4, rule: Rule = Rule(), seed: int = 42, starts: int = 4
@@ -35,12 +42,37 @@ def spender_segments(
     points = cards.withColumn("features", array_to_vector(F.array(*COORDINATES)))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, predictionCol="segment", seed=seed + start, maxIter=100, tol=1e-4).fit(points)
+        return KMeans(k=segments, predictionCol="segment", seed=seed + start, maxIter=100, tol=_TOLERANCE).fit(points)
 
     best = min(concurrently(scores.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
-    assigned = best.transform(points)
-    means = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in COORDINATES))
-    squared = sum(((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in COORDINATES), F.lit(0.0))
-    return assigned.join(F.broadcast(means), "segment", "left").select(
-        CARD, *COORDINATES, "segment", F.sqrt(squared).alias("distance")
-    )
+    centres, means = _fill_segments(cards, [centre.tolist() for centre in best.clusterCenters()], segments)
+    segment = _nearest(centres)
+    return cards.withColumns({"segment": segment, "distance": _distances(means)[segment]})
+
+
+def _fill_segments(cards: DataFrame, centres: list[Point], segments: int) -> tuple[list[Point], list[Point]]:
+    """Centres that each have cards, as many as distinct cards allow, and the mean of each one's cards.
+
+    MLlib can end with too few. The card farthest from every mean then seeds another segment, and
+    Lloyd's steps go on until the means rest.
+    """
+    while True:
+        by_segment = cards.groupBy(_nearest(centres).alias("segment"))
+        means = [mean for _, mean in sorted(by_segment.agg(F.array(*map(F.avg, COORDINATES))).collect())]
+        if len(means) < segments:
+            gap, farthest = cards.agg(F.max(F.struct(F.array_min(_distances(means)), F.array(*COORDINATES)))).first()[0]
+            if gap > _ROUNDING_ERROR:
+                centres = [*means, farthest]
+                continue
+        if len(means) == len(centres) and max(map(math.dist, means, centres)) <= _TOLERANCE:
+            return centres, means
+        centres = means
+
+
+def _distances(centres: list[Point]) -> Column:
+    squares = ([(F.col(name) - value) ** 2 for name, value in zip(COORDINATES, centre)] for centre in centres)
+    return F.array(*(F.sqrt(sum(terms)) for terms in squares))
+
+
+def _nearest(centres: list[Point]) -> Column:
+    return F.array_position(_distances(centres), F.array_min(_distances(centres))).cast("int") - 1
