@@ -16,7 +16,8 @@ from spendrisk.columns import AMOUNT, CARD, CATEGORY, FEATURES, SECOND, TIME, TR
 from spendrisk.config import Rule
 from spendrisk.functions.clock import epoch_seconds
 from spendrisk.functions.numeric import EPSILON, cents, finite_or_zero, flag, ratio_or_zero, zero_if_null
-from spendrisk.operators.encoding import with_codes
+from spendrisk.operators.encoding import fit_category_codes, with_codes
+from spendrisk.runtime import checkpoint
 from spendrisk.scaling.joins import Census, Lookup
 from spendrisk.scaling.windows import Lag, Measure, RecentCount, Total, Trailing, over_sequences, running_sum
 
@@ -180,29 +181,47 @@ def _baseline_and_spike(prefix: str, total_cents: Column, count: Column, rule: R
 
 
 def with_history(
-    txns: DataFrame, features: Iterable[HistoryFeature], rule: Rule = Rule(), tie_breakers: Sequence[str] = (TXN_ID,)
+    txns: DataFrame,
+    features: Iterable[HistoryFeature],
+    rule: Rule = Rule(),
+    tie_breakers: Sequence[str] = (TXN_ID,),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the row features and the given history features.
 
-    A card's history runs in order of time, then of ``tie_breakers``.
+    A card's history runs in order of time, then of ``tie_breakers``. Knowing the ``row_count`` saves a scan.
     """
     wanted = combined(features)
     row_features = calendar_columns(rule) | category_columns(rule)
     prepared = txns.withColumns({name: row_features.pop(name) for name in _READ_BY_MEASURES})
-    measured = over_sequences(prepared, CARD, (SECOND, TIME, *tie_breakers), wanted.measures)
+    measured = over_sequences(prepared, CARD, (SECOND, TIME, *tie_breakers), wanted.measures, row_count)
     return wanted.derive(measured).withColumns(row_features)
 
 
 def with_features(
-    txns: DataFrame, category_codes: Lookup, rule: Rule = Rule(), tie_breakers: Sequence[str] = (TXN_ID,)
+    txns: DataFrame,
+    category_codes: Lookup,
+    rule: Rule = Rule(),
+    tie_breakers: Sequence[str] = (TXN_ID,),
+    row_count: int | None = None,
 ) -> DataFrame:
     """The six transaction columns, all 26 features, and then any other columns of ``txns``."""
     others = [name for name in txns.columns if name not in (*TRANSACTION, *FEATURES)]
-    features = with_history(txns, [recent_behaviour(rule), lifetime_behaviour(rule)], rule, tie_breakers)
+    features = with_history(txns, [recent_behaviour(rule), lifetime_behaviour(rule)], rule, tie_breakers, row_count)
     categories = Census(txns, CATEGORY, spread_by=tie_breakers)
     return with_codes(features, category_codes, categories).select(*TRANSACTION, *FEATURES, *others)
 
 
+def fit_features(
+    txns: DataFrame, rule: Rule = Rule(), tie_breakers: Sequence[str] = (TXN_ID,)
+) -> tuple[DataFrame, Lookup]:
+    """``with_features`` under category codes fitted on ``txns``, and those codes. Their scan also counts the rows."""
+    categories = checkpoint(txns.groupBy(CATEGORY).count())
+    (row_count,) = categories.agg(zero_if_null(F.sum("count"))).first()
+    codes = fit_category_codes(categories)
+    return with_features(txns, codes, rule, tie_breakers, row_count), codes
+
+
 def lifetime_totals(txns: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """One row per card with the measures of ``lifetime_behaviour``, to be frozen for later rows."""
     measures = lifetime_behaviour(rule).measures

@@ -17,8 +17,7 @@ from spendrisk.ml.forest import ImpulseForest, fit_forest
 from spendrisk.ml.split import IS_TEST, SplitSizes, with_test_flag
 from spendrisk.ml.validation import out_of_fold_predictions
 from spendrisk.operators.cleaning import clean
-from spendrisk.operators.encoding import fit_category_codes
-from spendrisk.operators.features import lifetime_totals, with_features
+from spendrisk.operators.features import fit_features, lifetime_totals
 from spendrisk.operators.labels import with_label
 from spendrisk.plans.reporting import log_table
 from spendrisk.runtime import checkpoint, small_table, stage
@@ -31,8 +30,8 @@ log = logging.getLogger(__name__)
 
 def build_feature_table(raw: DataFrame, table: Table, rule: Rule = Rule()) -> None:
     """Check and clean raw transactions, and store them with their features and their other columns."""
-    txns = clean(raw)
-    table.replace(with_features(txns, fit_category_codes(txns), rule))
+    features, _ = fit_features(clean(raw), rule)
+    table.replace(features)
 
 
 @dataclass(frozen=True)
@@ -89,13 +88,16 @@ class Training:
             lifetime_totals(self.rows, self.rule).write.parquet(f"{version.path}/card_totals")
 
 
-def train(txns: DataFrame, settings: Settings = Settings(), tie_breakers: Sequence[str] = (TXN_ID,)) -> Training:
+def train(
+    txns: DataFrame, settings: Settings = Settings(), tie_breakers: Sequence[str] = (TXN_ID,), keep: Sequence[str] = ()
+) -> Training:
     """Derive features and labels from cleaned transactions, split them, and fit the forest once.
 
-    The last of ``tie_breakers`` is a bigint that no two rows share.
+    The last of ``tie_breakers`` is a bigint that no two rows share. The result's rows also carry
+    the columns in ``keep``, which the forest does not see.
     """
     row_id = tie_breakers[-1]
-    labelled, codes = _labelled_features(txns, settings.rule, tie_breakers)
+    labelled, codes = _labelled_features(txns, settings.rule, tie_breakers, keep)
     sizes = SplitSizes.of(labelled, settings.forest.test_fraction)
     rows = with_test_flag(labelled, sizes, settings.forest.seed, row_id)
     forest = fit_forest(rows.where(~F.col(IS_TEST)), sizes.train, settings.forest, row_id)
@@ -111,7 +113,9 @@ def validate_on_unseen_cards(txns: DataFrame, settings: Settings = Settings(), f
     return predictions
 
 
-def _labelled_features(txns: DataFrame, rule: Rule, tie_breakers: Sequence[str]) -> tuple[DataFrame, Lookup]:
-    narrow = txns.select(*dict.fromkeys((*TRANSACTION, *tie_breakers)))
-    codes = fit_category_codes(narrow)
-    return stage(with_label(with_features(narrow, codes, rule, tie_breakers), rule), "features"), codes
+def _labelled_features(
+    txns: DataFrame, rule: Rule, tie_breakers: Sequence[str], keep: Sequence[str] = ()
+) -> tuple[DataFrame, Lookup]:
+    narrow = txns.select(*dict.fromkeys((*TRANSACTION, *tie_breakers, *keep)))
+    features, codes = fit_features(narrow, rule, tie_breakers)
+    return stage(with_label(features, rule), "features"), codes

@@ -25,8 +25,8 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's 24 inputs as one array per transaction, with the label."""
-    txns = transactions(spark, data_dir)
-    matrix, _ = forest.feature_matrix(with_label(features.with_features(txns, fit_category_codes(txns))))
+    derived, _ = features.fit_features(transactions(spark, data_dir))
+    matrix, _ = forest.feature_matrix(with_label(derived))
     return matrix.select(TXN_ID, "features", LABEL)
 
 

@@ -57,15 +57,17 @@ class Slicing:
     marks: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str | None, order: Sequence[str], tail_rows: int = 1) -> Slicing:
+    def of(
+        cls, rows: DataFrame, key: str | None, order: Sequence[str], tail_rows: int = 1, row_count: int | None = None
+    ) -> Slicing:
         """Each value of ``key`` is one sequence; without a key the whole table is.
 
         A tail is certain to hold ``tail_rows`` rows, because that many sampled rows lie in it. Rows
-        that tie in ``order`` are never separated.
+        that tie in ``order`` are never separated. A caller that knows the ``row_count`` saves a scan.
         """
         keys, tail_rows = (key,) if key else (), max(tail_rows, 1)
         places = rows.select(*keys, *order)
-        total = places.count()
+        total = places.count() if row_count is None else row_count
         partitions = window_partitions(rows.sparkSession, total)
         size = max(slice_rows(rows.sparkSession, total), tail_rows + 1)
         if total <= size:

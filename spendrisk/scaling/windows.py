@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendrisk.functions.numeric import flag, zero_if_null
+from spendrisk.runtime import checkpoint
 from spendrisk.scaling.slices import IN_TAIL, SLICE, TASK, Slicing
 
 # True on a slice's own rows, false on copies of earlier rows, null on weighted stand-ins.
@@ -101,7 +102,11 @@ def rows_looked_back(measures: Mapping[str, Measure]) -> int:
 
 
 def over_sequences(
-    rows: DataFrame, key: str | None, order: Sequence[str], measures: Mapping[str, Measure]
+    rows: DataFrame,
+    key: str | None,
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add one column per measure, computed along each sequence in ascending ``order``.
 
@@ -110,7 +115,7 @@ def over_sequences(
     once, a few columns at a time, so checkpoint it first if it is costly to compute.
     """
     lookback = rows_looked_back(measures)
-    slicing = Slicing.of(rows, key, order, lookback)
+    slicing = Slicing.of(rows, key, order, lookback, row_count)
     keys = list(slicing.keys)
     result = rows.withColumns({_OWN: F.lit(True), _WEIGHT: F.lit(1)})
     if not slicing.marks:
@@ -121,11 +126,14 @@ def over_sequences(
     sliced = result.where(slicing.is_cut(key)) if key else result
     if lookback:
         result = _with_tails_copied(result)
+    totals = {name: measure.aggregate.alias(name) for name, measure in _of_kind(measures, Total).items()}
+    whole = sliced.groupBy(*keys).agg(F.count("*"), *totals.values())
     if spans := [measure.span for measure in _of_kind(measures, RecentCount).values()]:
-        result = result.unionByName(_stand_ins(sliced, slicing, max(spans)), allowMissingColumns=True)
+        stand_ins, whole = _stand_ins_and_totals(sliced, slicing, max(spans), totals)
+        result = result.unionByName(stand_ins, allowMissingColumns=True)
     result = _measure(slicing.deal(result), [*keys, SLICE, TASK], order, measures)
     result = _complete_running(result, sliced, keys, _of_kind(measures, Running))
-    result = _complete_totals(result, sliced, keys, _of_kind(measures, Total))
+    result = _complete_totals(result, whole.select(*keys, *totals), keys, list(totals))
     return result.drop(_OWN, _WEIGHT, SLICE, IN_TAIL, TASK)
 
 
@@ -162,16 +170,25 @@ def _with_tails_copied(rows: DataFrame) -> DataFrame:
     )
 
 
-def _stand_ins(sliced: DataFrame, slicing: Slicing, span: int) -> DataFrame:
-    """Row counts per value of the first sort column, for each later slice that starts within ``span``."""
+def _stand_ins_and_totals(
+    sliced: DataFrame, slicing: Slicing, span: int, totals: Mapping[str, Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Two summaries of the cut sequences, from one scan.
+
+    Stand-ins are row counts per value of the first sort column, for each later slice that starts
+    within ``span``. The ``totals`` have a row per sequence.
+    """
     tick, reaches_on = slicing.order[0], F.col("_reach") > F.col(SLICE)
-    later_slices = F.when(reaches_on, F.sequence(F.col(SLICE) + 1, "_reach"))
-    return (
+    detail = [*slicing.keys, SLICE, "_reach", "_tick"]
+    summary = checkpoint(
         slicing.with_reach(sliced, "_reach", span - 1)
-        .groupBy(*slicing.keys, SLICE, "_reach", F.when(reaches_on, F.col(tick)).alias(tick))
-        .agg(F.count("*").alias(_WEIGHT))
-        .select(*slicing.keys, tick, _WEIGHT, F.explode(later_slices).alias(SLICE))
+        .withColumn("_tick", F.when(reaches_on, F.col(tick)))
+        .groupingSets([detail, slicing.keys] if totals else [detail], *detail)
+        .agg(F.count("*").alias(_WEIGHT), *totals.values())
     )
+    later_slices = F.explode(F.when(reaches_on, F.sequence(F.col(SLICE) + 1, "_reach"))).alias(SLICE)
+    stand_ins = summary.select(*slicing.keys, F.col("_tick").alias(tick), _WEIGHT, later_slices)
+    return stand_ins, summary.where(F.col(SLICE).isNull())
 
 
 def _complete_running(rows: DataFrame, sliced: DataFrame, keys: list[str], running: dict[str, Running]) -> DataFrame:
@@ -188,11 +205,10 @@ def _complete_running(rows: DataFrame, sliced: DataFrame, keys: list[str], runni
     return _with_rest(rows, carried, [*keys, SLICE]).withColumns(merged).drop("_rest")
 
 
-def _complete_totals(rows: DataFrame, sliced: DataFrame, keys: list[str], totals: dict[str, Total]) -> DataFrame:
+def _complete_totals(rows: DataFrame, whole: DataFrame, keys: list[str], totals: list[str]) -> DataFrame:
     """Replace a slice's totals with those of its whole sequence."""
     if not totals:
         return rows
-    whole = sliced.groupBy(*keys).agg(*(measure.aggregate.alias(name) for name, measure in totals.items()))
     rest = F.col("_rest")
     replaced = {name: F.when(rest.isNull(), F.col(name)).otherwise(rest[name]) for name in totals}
     return _with_rest(rows, whole, keys).withColumns(replaced).drop("_rest")
