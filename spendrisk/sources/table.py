@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendrisk.sources.folders import IncompleteOutputError, Version, Versions
+from spendrisk.sources.folders import IncompleteOutputError, Location, Version, Versions
 
-# Set this column to true on a row given to ``Table.add`` to take its key out of the table.
+# Set this column to true on a row given to ``add`` to take its key out of the table.
 REMOVED = "_removed"
+# The number of a row's partition in a ``PartitionedTable``.
+PARTITION = "_partition"
 
 _VERSION = "_version"
 _SNAPSHOT, _CHANGES, _BATCH = "snapshot", "changes", "-batch"
+_PIECE_NAME = re.compile(r"piece=(-?\d+)")
 
 
 class Table:
@@ -39,11 +44,7 @@ class Table:
             return self.spark.read.parquet(snapshot.path)
 
         changed = self.spark.read.parquet(*(version.path for version in changes))
-        current = changed
-        if self.key and len(changes) > 1:
-            newest = F.max(_VERSION).over(Window.partitionBy(*self.key))
-            current = changed.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest"))
-        current = current.where(~F.col(REMOVED)).drop(REMOVED, _VERSION, "_newest")
+        current = _current(changed, self.key if len(changes) > 1 else ())
         if snapshot is None:
             return current
         stored = self.spark.read.parquet(snapshot.path)
@@ -59,19 +60,12 @@ class Table:
         """Upsert or append ``rows``, which hold no key twice, and note the stream batch they came from."""
         if len(self._live()[1]) >= self.max_changes:
             self.replace(self.read())
-        removed = F.coalesce(REMOVED, F.lit(False)) if REMOVED in rows.columns else F.lit(False)
         with self._versions.publish(_label(_CHANGES, batch)) as version:
-            rows.withColumns({REMOVED: removed, _VERSION: F.lit(version.number)}).write.parquet(version.path)
+            _stamped(rows, version.number).write.parquet(version.path)
 
     def last_batch(self) -> int | None:
         """The stream batch of the latest write, if it named one."""
-        newest = self._versions.newest()
-        number = newest.label.partition(_BATCH)[2] if newest else ""
-        return int(number) if number else None
-
-    def last_added(self) -> DataFrame:
-        """The rows of the latest write."""
-        return self.spark.read.parquet(self._versions.current().path).drop(REMOVED, _VERSION)
+        return _last_batch(self._versions)
 
     def _live(self) -> tuple[Version | None, list[Version]]:
         changes = []
@@ -82,5 +76,93 @@ class Table:
         return None, changes
 
 
+class PartitionedTable:
+    """A ``Table`` in numbered partitions, such as days, for data that grows without end.
+
+    Reading some partitions opens no others. A partition is folded on its own, by the write that
+    finds it in ``max_pieces``, so one that is no longer written to is never rewritten. Rows carry
+    their ``PARTITION``, and a key is unique within one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), max_pieces: int = 64):
+        self.spark = spark
+        self.key = list(key)
+        self.max_pieces = max_pieces
+        self._versions = Versions(spark, path)
+        self._listed: tuple[Version | None, dict[int, tuple[str, ...]]] = (None, {})
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The given partitions, or all of them, as they are now."""
+        pieces = self._pieces()
+        chosen = [pieces.get(number, ()) for number in (pieces if partitions is None else set(partitions))]
+        is_rewritten = self.key and any(len(paths) > 1 for paths in chosen)
+        stored = self._open([path for paths in chosen for path in paths])
+        return _current(stored, [PARTITION, *self.key] if is_rewritten else ())
+
+    def add(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Upsert or append ``rows``, which hold no key twice, and note the stream batch they came from."""
+        rows, pieces = rows.withColumn(PARTITION, F.col(PARTITION).cast("long")), self._pieces()
+        with self._versions.publish(_label(_CHANGES, batch)) as version:
+            _write_pieces(_stamped(rows, version.number), f"{version.path}/added")
+            added = self._list(version, "added")
+            if not added:
+                _stamped(rows, version.number).limit(0).write.parquet(f"{version.path}/empty")
+            if crowded := [number for number in added if len(pieces.get(number, ())) >= self.max_pieces]:
+                _write_pieces(_stamped(self.read(crowded), version.number - 1), f"{version.path}/folded")
+
+    def last_batch(self) -> int | None:
+        """The stream batch of the latest write, if it named one."""
+        return _last_batch(self._versions)
+
+    def last_added(self) -> DataFrame:
+        """The rows of the latest write."""
+        return _current(self._open(list(self._list(self._versions.current(), "added").values())), ())
+
+    def _open(self, paths: Sequence[str]) -> DataFrame:
+        if paths:
+            return self.spark.read.parquet(*paths)
+        newest = self._versions.current()
+        any_piece = next(iter(self._list(newest, "added").values()), f"{newest.path}/empty")
+        return self.spark.read.parquet(any_piece).limit(0)
+
+    def _pieces(self) -> dict[int, tuple[str, ...]]:
+        """The folders that make up each partition. A version is listed only once."""
+        listed, pieces = self._listed[0], dict(self._listed[1])
+        unlisted = list(takewhile(lambda version: version != listed, self._versions.newest_first()))
+        for version in reversed(unlisted):
+            pieces |= {number: (path,) for number, path in self._list(version, "folded").items()}
+            pieces |= {number: (*pieces.get(number, ()), path) for number, path in self._list(version, "added").items()}
+        self._listed = (unlisted[0] if unlisted else listed, pieces)
+        return pieces
+
+    def _list(self, version: Version, kind: str) -> dict[int, str]:
+        matches = map(_PIECE_NAME.fullmatch, Location(self.spark, f"{version.path}/{kind}").child_names())
+        return {int(match[1]): f"{version.path}/{kind}/{match[0]}" for match in matches if match}
+
+
+def _write_pieces(rows: DataFrame, path: str) -> None:
+    """Rebalancing gives a small partition one file, and splits a large one over many tasks."""
+    rows.withColumn("piece", F.col(PARTITION)).hint("rebalance", "piece").write.parquet(path, partitionBy="piece")
+
+
+def _stamped(rows: DataFrame, version: int) -> DataFrame:
+    removed = F.coalesce(REMOVED, F.lit(False)) if REMOVED in rows.columns else F.lit(False)
+    return rows.withColumns({REMOVED: removed, _VERSION: F.lit(version)})
+
+
+def _current(stamped: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The latest version of each key, unless that removed it; without a key, all rows."""
+    if key:
+        newest = F.max(_VERSION).over(Window.partitionBy(*key))
+        stamped = stamped.withColumn("_newest", newest).where(F.col(_VERSION) == F.col("_newest"))
+    return stamped.where(~F.col(REMOVED)).drop(REMOVED, _VERSION, "_newest")
+
+
+def _last_batch(versions: Versions) -> int | None:
+    newest = versions.newest()
+    number = newest.label.partition(_BATCH)[2] if newest else ""
+    return int(number) if number else None
+
+
 def _label(kind: str, batch: int | None) -> str:
     return kind if batch is None else f"{kind}{_BATCH}{batch}"

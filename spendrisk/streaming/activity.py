@@ -11,67 +11,64 @@ from pyspark.sql import functions as F
 
 from spendrisk.columns import AMOUNT, CARD, CATEGORY, TIME
 from spendrisk.config import Rule
-from spendrisk.functions.clock import hour_start
+from spendrisk.functions.clock import epoch_seconds, hour_start
 from spendrisk.functions.numeric import money_sum
 from spendrisk.operators.sprees import CHAIN, merge_chains, purchase_spans, with_chain
 from spendrisk.runtime import checkpoint
-from spendrisk.scaling.joins import Census, Lookup
-from spendrisk.sources.table import REMOVED
+from spendrisk.scaling.joins import Lookup
+from spendrisk.sources.table import PARTITION, REMOVED
 from spendrisk.streaming.feed import first_deliveries
-from spendrisk.streaming.jobs import Job, LiveTable, add_once
+from spendrisk.streaming.jobs import Job, LiveTable, add_once, partitions_of
 
 
 def start_hourly_spend(feed: DataFrame, job: Job) -> LiveTable:
-    """Purchases and spend per wall-clock hour and category."""
-    key = ["hour_start", CATEGORY]
-    table = job.table(feed.sparkSession, "hourly_spend", key)
-
-    def add_batch(arrivals: DataFrame, batch: int) -> None:
-        parts = arrivals.select(
-            hour_start(F.col(TIME)).alias("hour_start"),
-            CATEGORY,
-            F.lit(1).alias("txn_count"),
-            F.col(AMOUNT).alias("total_spend"),
-            F.lit(True).alias("is_new"),
-        )
-        if batch > 0:
-            parts = parts.unionByName(table.read(), allowMissingColumns=True)
-        hours = parts.groupBy(*key).agg(
-            F.sum("txn_count").alias("txn_count"),
-            money_sum(F.col("total_spend")).alias("total_spend"),
-            F.bool_or("is_new").alias("changed"),
-        )
-        add_once(table, hours.where("changed").drop("changed"), batch)
-
-    return LiveTable(job.for_each_update(first_deliveries(feed), add_batch), table.read)
+    """Purchases and spend per wall-clock hour and category. The sums are kept in the stream's state."""
+    table = job.partitioned_table(feed.sparkSession, "hourly_spend", ["hour_start", CATEGORY])
+    hours = (
+        first_deliveries(feed)
+        .groupBy(hour_start(F.col(TIME)).alias("hour_start"), CATEGORY)
+        .agg(F.count("*").alias("txn_count"), money_sum(F.col(AMOUNT)).alias("total_spend"))
+        .withColumn(PARTITION, job.partition(epoch_seconds(F.col("hour_start"))))
+    )
+    query = job.for_each_update(hours, lambda changed, batch: add_once(table, changed, batch))
+    return LiveTable(query, lambda: table.read().drop(PARTITION))
 
 
 def start_rapid_repeat_runs(feed: DataFrame, job: Job, rule: Rule = Rule()) -> LiveTable:
     """Runs of two or more purchases on a card, each under five minutes after the one before.
 
-    The table also keeps lone purchases, since a late row may yet join them into a run.
+    The table also keeps lone purchases, since a late row may yet join them into a run. A run is
+    stored in every partition that it reaches into, so a batch opens only the days of its own rows.
     """
     pause = rule.rapid_repeat_seconds
-    table = job.table(feed.sparkSession, "runs", [CARD, "started_at"])
+    table = job.partitioned_table(feed.sparkSession, "runs", [CARD, "started_at"])
+    start, end = epoch_seconds(F.col("started_at")), epoch_seconds(F.col("ended_at"))
+
+    def in_each_partition(spans: DataFrame, margin: int = 0) -> DataFrame:
+        partitions = F.sequence(job.partition(start - margin), job.partition(end + margin))
+        return spans.withColumn(PARTITION, F.explode(partitions))
 
     def add_batch(arrivals: DataFrame, batch: int) -> None:
         spans = checkpoint(purchase_spans(arrivals, pause).withColumn("is_new", F.lit(True)))
         if batch > 0:
-            cards = Census(table.read(), CARD, spread_by=["started_at"])
-            stored = Lookup(spans.select(CARD).distinct(), CARD).join(table.read(), "semi", cards)
-            spans = stored.withColumn("is_new", F.lit(False)).unionByName(spans)
-        add_once(table, _run_changes(with_chain(spans, pause)), batch)
+            reached = checkpoint(in_each_partition(spans, pause).select(CARD, PARTITION).distinct())
+            stored = table.read(partitions_of(reached))
+            nearby = Lookup(reached, CARD, PARTITION).join(stored, "semi").drop(PARTITION).distinct()
+            spans = nearby.withColumn("is_new", F.lit(False)).unionByName(spans)
+        add_once(table, in_each_partition(_run_changes(with_chain(spans, pause))), batch)
+
+    def current_runs() -> DataFrame:
+        each_once = table.read().where(F.col(PARTITION) == job.partition(start))
+        return each_once.where(F.col("txn_count") >= 2).drop(PARTITION)
 
-    query = job.for_each_update(first_deliveries(feed), add_batch)
-    return LiveTable(query, lambda: table.read().where(F.col("txn_count") >= 2))
+    return LiveTable(job.for_each_update(first_deliveries(feed), add_batch), current_runs)
 
 
 def _run_changes(chained: DataFrame) -> DataFrame:
     """The runs that new spans belong to, and removals of the stored runs that those swallow."""
     chain = Window.partitionBy(CARD, CHAIN)
-    touched = chained.withColumns(
-        {"changed": F.bool_or("is_new").over(chain), "chain_start": F.min("started_at").over(chain)}
-    ).where("changed")
+    summed = {"changed": F.bool_or("is_new").over(chain), "chain_start": F.min("started_at").over(chain)}
+    touched = checkpoint(chained.withColumns(summed).where("changed"))
     swallowed = touched.where(~F.col("is_new") & (F.col("started_at") > F.col("chain_start")))
-    removals = swallowed.select(CARD, "started_at", F.lit(True).alias(REMOVED))
+    removals = swallowed.select(CARD, "started_at", "ended_at", F.lit(True).alias(REMOVED))
     return merge_chains(touched).unionByName(removals, allowMissingColumns=True)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendrisk.columns import CARD, TIME, TRANSACTION, TXN_ID
@@ -15,28 +16,22 @@ from spendrisk.operators.features import HistoryFeature, with_history
 from spendrisk.runtime import checkpoint
 from spendrisk.scaling.joins import Census, Lookup
 from spendrisk.scaling.windows import rows_looked_back
-from spendrisk.streaming.jobs import Job, LiveTable, add_once
+from spendrisk.sources.table import PARTITION, PartitionedTable, Table
+from spendrisk.streaming.jobs import Job, LiveTable, add_once, partitions_of
 
-_BATCH = "batch"
 _PERIOD = "_period"
 _STALE = "_stale"
+_FIRST_NEW = "_first_new"
 
+# A row may be this many purchases late and still find all that it needs in its card's tail.
+_SPARE_TAIL_ROWS = 16
+# The table of cards is read by every batch, so its changes are folded often.
+_CARD_TABLE_CHANGES = 4
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each cleaned transaction once, in the batch that first brings it. For update mode.
 
-    This is an aggregation because that combines copies before the shuffle, where ``dropDuplicates``
-    would send a storm of redeliveries to one task. In a stream the current timestamp is the batch's
-    own, and stays the same when the batch is replayed.
-    """
-    return (
-        clean(feed)
-        .withColumn("_delivered", F.current_timestamp())
-        .groupBy(*TRANSACTION)
-        .agg((F.min("_delivered") == F.max("_delivered")).alias("_is_first"))
-        .where("_is_first")
-        .drop("_is_first")
-    )
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each cleaned transaction once, in the batch that first brings it. The state holds nothing but ids."""
+    return clean(feed).select(*TRANSACTION).dropDuplicates([TXN_ID])
 
 
 def keep_revised(
@@ -49,49 +44,107 @@ def keep_revised(
 ) -> LiveTable:
     """Keep a table with a row per transaction current, when that row depends on the card's recent past.
 
-    Each batch joins the stored history. ``feature`` is then derived for the new rows and for the
-    rows that a late one comes shortly before, and ``result`` turns those into the rows to upsert.
+    ``feature`` is derived for the new rows and for the rows that a late one comes shortly before.
+    ``result`` gets those, and the stored rows that they were derived from, and returns the rows to
+    upsert, still with their ``PARTITION``.
+
+    A batch's cost does not grow with the stream's age. Each card has one summary row: its tail of
+    latest purchases, and its row counts per period. Most new rows need only the tail. For a very
+    busy card or a very late row, the counts tell which days of the history to open.
     """
-    history = job.table(feed.sparkSession, "history")
-    table = job.table(feed.sparkSession, name, [TXN_ID])
+    spark = feed.sparkSession
+    reach = Reach(rows_looked_back(feature.measures), rule.velocity_seconds)
+    history, table = job.partitioned_table(spark, "history"), job.partitioned_table(spark, name, [TXN_ID])
+    summaries = Table(spark, f"{job.folder}/cards", [CARD], _CARD_TABLE_CHANGES)
 
     def revise(arrivals: DataFrame, batch: int) -> None:
-        add_once(history, arrivals.withColumn(_BATCH, F.lit(batch).cast("long")), batch)
+        partition = job.partition(epoch_seconds(F.col(TIME)))
+        add_once(history, arrivals.withColumn(PARTITION, partition), batch)
+        # The summaries are written last, so a replayed batch is either done or finds them as they were before it.
+        if summaries.last_batch() == batch:
+            return
+        new = checkpoint(history.last_added().select(*TRANSACTION))
         if batch == 0:
-            nearby = history.read().withColumn(_STALE, F.lit(True))
+            known, nearby = None, new.withColumn(_STALE, F.lit(True))
         else:
-            cards = Lookup(checkpoint(history.last_added().select(CARD).distinct()), CARD)
-            touched = cards.join(history.read(), "semi", Census(history.read(), CARD))
-            nearby = rows_near_batch(touched, batch, rows_looked_back(feature.measures), rule.velocity_seconds)
-        add_once(table, result(with_history(nearby, [feature], rule).where(_STALE), nearby), batch)
-
-    return LiveTable(job.for_each_update(first_deliveries(feed), revise), table.read)
-
-
-def rows_near_batch(history: DataFrame, batch: int, reach_rows: int, reach_seconds: int) -> DataFrame:
-    """The rows whose features a batch can change, marked stale, and the earlier rows that those read.
-
-    It is decided on row counts per card and period of ``reach_seconds``, so that the years of a
-    card's history that a batch does not come near are neither shuffled nor written again.
-    """
-    rows = history.withColumn(_PERIOD, period_number(epoch_seconds(F.col(TIME)), reach_seconds))
-    in_order = Window.partitionBy(CARD).orderBy(_PERIOD)
-    in_reverse = Window.partitionBy(CARD).orderBy(F.desc(_PERIOD))
-    period, end = F.col(_PERIOD), F.col("end")
-    start = end - F.col("rows")
-
-    periods_since_new = period - F.max(F.when(F.col("has_new"), period)).over(in_order)
-    rows_since_new = start - F.max(F.when(F.col("has_new"), end)).over(in_order)
-    periods_to_stale = F.min(F.when(F.col(_STALE), period)).over(in_reverse) - period
-    rows_to_stale = F.min(F.when(F.col(_STALE), start)).over(in_reverse) - end
-    needed = (
-        rows.groupBy(CARD, _PERIOD)
-        .agg(F.count("*").alias("rows"), F.bool_or(F.col(_BATCH) == batch).alias("has_new"))
-        .withColumn("end", F.sum("rows").over(in_order))
-        .withColumn(_STALE, (periods_since_new <= 1) | (rows_since_new < reach_rows))
-        .withColumn("is_read", (periods_to_stale <= 1) | (rows_to_stale < reach_rows))
-        .where("is_read")
-        .select(CARD, _PERIOD, _STALE)
-    )
-    periods = Census(rows, CARD, _PERIOD)
-    return checkpoint(Lookup(checkpoint(needed), CARD, _PERIOD).join(rows, "inner", periods).drop(_PERIOD))
+            touched = Lookup(checkpoint(new.groupBy(CARD).agg(F.min(TIME).alias(_FIRST_NEW))), CARD)
+            # Spark applies a semi-join, unlike an inner join, before it looks for each card's latest version.
+            known = checkpoint(touched.join(touched.join(summaries.read(), "semi"), "inner"))
+            nearby = checkpoint(reach.stored_neighbours(new, known, history, job).union(new.select("*", F.lit(True))))
+        revised = with_history(nearby, [feature], rule).where(_STALE).withColumn(PARTITION, partition)
+        if table.last_batch() != batch:
+            table.add(result(revised, nearby), batch)
+        summaries.add(reach.summaries(new, known), batch)
+
+    return LiveTable(job.for_each_update(first_deliveries(feed), revise), lambda: table.read().drop(PARTITION))
+
+
+@dataclass(frozen=True)
+class Reach:
+    """How many rows and seconds a feature looks back. A period is as long as the seconds."""
+
+    rows: int
+    seconds: int
+
+    @property
+    def tail_rows(self) -> int:
+        return self.rows + _SPARE_TAIL_ROWS
+
+    def summaries(self, new: DataFrame, known: DataFrame | None) -> DataFrame:
+        """The ``tail`` and ``periods`` of each card with new rows, given those that were known before."""
+        latest_first = Window.partitionBy(CARD).orderBy(F.desc(TIME), F.desc(TXN_ID))
+        tails = (
+            (new if known is None else new.union(known.select(F.inline("tail"))))
+            .withColumn("back", F.row_number().over(latest_first))
+            .where(F.col("back") <= self.tail_rows)
+            .groupBy(CARD)
+            .agg(F.collect_list(F.struct(*TRANSACTION)).alias("tail"))
+        )
+        periods = F.collect_list(F.struct(_PERIOD, "rows")).alias("periods")
+        return tails.join(self._period_counts(new, known).groupBy(CARD).agg(periods).hint("merge"), CARD)
+
+    def stored_neighbours(self, new: DataFrame, known: DataFrame, history: PartitionedTable, job: Job) -> DataFrame:
+        """The earlier batches' rows that ``new`` can change, marked stale, and the rows that any of them read."""
+        first_new = F.col(_FIRST_NEW)
+        before = F.filter("tail", lambda row: row[TIME] < first_new)
+        spanned = epoch_seconds(first_new) - epoch_seconds(F.array_min(F.col("tail")[TIME]))
+        is_enough = (F.size("tail") < self.tail_rows) | ((F.size(before) >= self.rows) & (spanned >= self.seconds))
+        neighbours = known.where(is_enough).select(F.inline("tail"), _FIRST_NEW, F.lit(True).alias(_STALE))
+        if not known.where(~is_enough).isEmpty():
+            neighbours = neighbours.unionByName(self._from_history(new, known.where(~is_enough), history, job))
+        return neighbours.select(*TRANSACTION, (F.col(_STALE) & (F.col(TIME) >= first_new)).alias(_STALE))
+
+    def _from_history(self, new: DataFrame, cards: DataFrame, history: PartitionedTable, job: Job) -> DataFrame:
+        in_order = Window.partitionBy(CARD).orderBy(_PERIOD)
+        in_reverse = Window.partitionBy(CARD).orderBy(F.desc(_PERIOD))
+        period, end = F.col(_PERIOD), F.col("end")
+        start = end - F.col("rows")
+
+        periods_since_new = period - F.max(F.when(F.col("has_new"), period)).over(in_order)
+        rows_since_new = start - F.max(F.when(F.col("has_new"), end)).over(in_order)
+        periods_to_stale = F.min(F.when(F.col(_STALE), period)).over(in_reverse) - period
+        rows_to_stale = F.min(F.when(F.col(_STALE), start)).over(in_reverse) - end
+        partitions = F.sequence(job.partition(period * self.seconds), job.partition((period + 1) * self.seconds - 1))
+        needed = checkpoint(
+            self._period_counts(new, cards)
+            .join(cards.select(CARD, _FIRST_NEW), CARD)
+            .withColumn("end", F.sum("rows").over(in_order))
+            .withColumn(_STALE, (periods_since_new <= 1) | (rows_since_new < self.rows))
+            .withColumn("is_read", (periods_to_stale <= 1) | (rows_to_stale < self.rows))
+            .where("is_read")
+            .select(CARD, _PERIOD, F.explode(partitions).alias(PARTITION), _FIRST_NEW, _STALE)
+        )
+        rows = history.read(partitions_of(needed)).withColumn(_PERIOD, self._period())
+        keys = (CARD, _PERIOD, PARTITION)
+        found = Lookup(needed, *keys).join(rows, "inner", Census(rows, *keys)).drop(_PERIOD, PARTITION)
+        return Lookup(new.select(TXN_ID), TXN_ID).join(found, "anti")
+
+    def _period_counts(self, new: DataFrame, known: DataFrame | None) -> DataFrame:
+        """Rows per card and period, which the calendar bounds however busy a card is."""
+        counts = new.select(CARD, self._period().alias(_PERIOD), F.lit(1).alias("rows"), F.lit(True).alias("has_new"))
+        if known is not None:
+            counts = counts.union(known.select(CARD, F.inline("periods"), F.lit(False)))
+        return counts.groupBy(CARD, _PERIOD).agg(F.sum("rows").alias("rows"), F.bool_or("has_new").alias("has_new"))
+
+    def _period(self) -> Column:
+        return period_number(epoch_seconds(F.col(TIME)), self.seconds)
