@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from spendrisk.config import Settings
 from spendrisk.ml.forest import OneClassError
-from spendrisk.plans.dashboard import run_dashboard, run_export_to_dashboard
+from spendrisk.plans.dashboard import run_current_dashboard, run_dashboard, run_export_to_dashboard
 from spendrisk.plans.ingest import validate_export
 from spendrisk.plans.reporting import log_table
 from spendrisk.plans.scoring import Export, run_scoring
 from spendrisk.runtime import session_builder
 from spendrisk.sources.export import STATUS, ExportError, ExportLayout
 from spendrisk.sources.folders import IncompleteOutputError
+from spendrisk.sources.time_formats import STANDARD, TIME_FORMATS
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    layout = ExportLayout.from_header(spark, args.export)
-    report = validate_export(spark, args.export, args.out_dir, layout, args.strict).report
+    report = validate_export(spark, args.export, args.out_dir, _layout(spark, args), args.strict).report
     log_table(log, "Records by status", report.groupBy(STATUS).agg(F.sum("n_records").alias("records")).orderBy(STATUS))
 
 
@@ -53,7 +53,10 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    reports = run_dashboard(spark, args.profiles, args.scores, args.out_dir, args.settings.nudges)
+    if args.scores is None:
+        reports = run_current_dashboard(spark, args.results, args.out_dir, args.settings.nudges)
+    else:
+        reports = run_dashboard(spark, args.results, args.scores, args.out_dir, args.settings.nudges)
     log_table(log, "Portfolio", reports["kpi"])
 
 
@@ -63,7 +66,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> Export:
-    return Export(args.export, ExportLayout.from_header(spark, args.export), args.strict, args.max_rows)
+    return Export(args.export, _layout(spark, args), args.strict, args.max_rows)
+
+
+def _layout(spark: SparkSession, args: argparse.Namespace) -> ExportLayout:
+    time_formats = list(TIME_FORMATS) if args.time_format == "detect" else [args.time_format]
+    return ExportLayout.from_header(spark, args.export, time_formats)
 
 
 def _settings_file(path: str) -> Settings:
@@ -77,9 +85,12 @@ def _parser() -> argparse.ArgumentParser:
     export, cap, saved, tuned, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     export.add_argument("export", help="a CSV file of transactions, or a folder of them")
     export.add_argument("--strict", action="store_true", help="stop on a malformed record or an impossible time")
+    export.add_argument(
+        "--time-format", choices=[*TIME_FORMATS, "detect"], default=STANDARD, help="how the files write their times"
+    )
     cap.add_argument("--max-rows", type=int, help="use only this many records, those with the smallest ids")
-    saved.add_argument("profiles", help="the cardholder_risk_profiles of a scoring run")
-    saved.add_argument("scores", help="the transaction_scores of the same run")
+    saved.add_argument("results", help="the folder that a scoring run published in, or a CSV result of profiles")
+    saved.add_argument("scores", nargs="?", help="after a result of profiles, the scores that go with it")
     tuned.add_argument("--settings", type=_settings_file, default=Settings(), help="a TOML file of settings")
     output.add_argument("out_dir", help="the folder to publish the results in")
 

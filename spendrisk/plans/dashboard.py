@@ -50,6 +50,15 @@ def run_dashboard(
     return reports
 
 
+def run_current_dashboard(
+    spark: SparkSession, scoring_dir: str, out_dir: str, nudges: Mapping[str, Nudge] = DEFAULT_NUDGES
+) -> dict[str, DataFrame]:
+    """``run_dashboard`` on the profiles and scores that were published in ``scoring_dir`` last."""
+    output = ScoringOutput.current(spark, scoring_dir)
+    source = f"scoring{output.version.number}"
+    return run_dashboard(spark, output.profiles_path, output.scores_path, out_dir, nudges, source)
+
+
 def run_export_to_dashboard(
     spark: SparkSession, export: Export | str, out_dir: str, settings: Settings = Settings()
 ) -> dict[str, DataFrame]:
@@ -65,11 +74,9 @@ def run_export_to_dashboard(
     scored, reported = scorings.newest(), dashboards.newest()
     if scored and scored.label == request and not (reported and reported.label == f"scoring{scored.number}"):
         log.info("Resuming from the scores in %s", scored.path)
-        output = ScoringOutput(scored)
     else:
-        output = run_scoring(spark, export, scorings.path, settings, label=request)
-    source = f"scoring{output.version.number}"
-    return run_dashboard(spark, output.profiles_path, output.scores_path, dashboards.path, settings.nudges, source)
+        run_scoring(spark, export, scorings.path, settings, label=request)
+    return run_current_dashboard(spark, scorings.path, dashboards.path, settings.nudges)
 
 
 def as_cells(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
+from typing import Literal, get_args
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendrisk.schemas import PROFILES, SCORES
-from spendrisk.sources.folders import IncompleteOutputError, Location
+from spendrisk.sources.folders import IncompleteOutputError, Location, Versions
 
 SCORES_NAME = "transaction_scores"
 PROFILES_NAME = "cardholder_risk_profiles"
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Without charToEscapeQuoteEscaping, NUL takes that role, and is lost next to a quote.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A quoted value may span lines, so a part cannot be split on reading and has to be small.
 _ROWS_PER_PART = 2_000_000
 
+# What to do if the path exists: refuse, or supersede its content with a newer version inside it.
+Mode = Literal["error", "overwrite"]
+
 
-def write_scores(scored: DataFrame, path: str) -> None:
-    _write(scored, SCORES, path)
+def write_scores(scored: DataFrame, path: str, mode: Mode = "error") -> None:
+    _write(scored, SCORES, path, mode)
 
 
-def write_profiles(profiles: DataFrame, path: str) -> None:
-    _write(profiles, PROFILES, path)
+def write_profiles(profiles: DataFrame, path: str, mode: Mode = "error") -> None:
+    _write(profiles, PROFILES, path, mode)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -33,18 +45,27 @@ def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, PROFILES, path)
 
 
-def _write(rows: DataFrame, schema: StructType, path: str) -> None:
+def _write(rows: DataFrame, schema: StructType, path: str, mode: Mode) -> None:
+    if mode not in get_args(Mode):
+        raise ValueError(f"mode must be error or overwrite, not {mode}")
     writer = rows.select(*schema.names).write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_PART)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    writer = writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    if mode == "overwrite" and Location(rows.sparkSession, path).exists():
+        with Versions(rows.sparkSession, path).publish() as version:
+            writer.csv(version.path)
+    else:
+        writer.csv(path)
 
 
 def _read(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    """Read a finished folder of parts, or one file with a record per line from another tool.
+    """Read a finished folder of parts in its newest version, or one file with a record per line from another tool.
 
     A header that does not match the schema, or a value that does not parse, fails the read.
     """
     reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     if not Location(spark, path).is_file():
+        if newest := Versions(spark, path).newest():
+            path = newest.path
         if not Location(spark, f"{path}/_SUCCESS").exists():
             raise IncompleteOutputError(f"{path} is missing or was only partly written.")
         reader = reader.options(multiLine=True, lineSep="\n")

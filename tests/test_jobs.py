@@ -93,13 +93,15 @@ def test_the_command_line_runs_the_jobs(spark, awkward_export, tmp_path, caplog)
     assert "Riskiest cards" in caplog.text
 
     scored = ScoringOutput.current(spark, str(tmp_path / "out" / "scoring"))
-    assert cli.main(["dashboard", scored.profiles_path, scored.scores_path, str(tmp_path / "again")]) == 0
-    tiers = spark.read.parquet(Versions(spark, str(tmp_path / "again")).current().path + "/tier")
-    assert [row.risk_tier for row in tiers.where("n_cards > 0").collect()] == ["HIGH"]
+    for results in ([scored.profiles_path, scored.scores_path], [str(tmp_path / "out" / "scoring")]):
+        assert cli.main(["dashboard", *results, str(tmp_path / "again")]) == 0
+        tiers = spark.read.parquet(Versions(spark, str(tmp_path / "again")).current().path + "/tier")
+        assert [row.risk_tier for row in tiers.where("n_cards > 0").collect()] == ["HIGH"]
 
 
 def test_the_command_line_reports_refused_input(spark, awkward_export, tmp_path, caplog):
     assert cli.main(["validate", awkward_export, str(tmp_path / "out")]) == 0
+    assert cli.main(["validate", "--time-format", "detect", awkward_export, str(tmp_path / "out")]) == 0
     assert cli.main(["validate", "--strict", awkward_export, str(tmp_path / "out")]) == 1
     assert cli.main(["dashboard", str(tmp_path / "absent"), str(tmp_path / "absent"), str(tmp_path / "out")]) == 1
     assert cli.main(["score", str(tmp_path / "absent"), str(tmp_path / "out")]) == 1

@@ -5,10 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from spendrisk.operators.profiles import card_profiles, with_habit_flags
 from spendrisk.runtime import shared_folder
 from spendrisk.sources.folders import IncompleteOutputError, Versions
-from spendrisk.sources.results import read_profiles, read_scores, write_scores
-from spendrisk.sources.table import REMOVED, Table
+from spendrisk.sources.results import read_profiles, read_scores, write_profiles, write_scores
+from spendrisk.sources.table import PARTITION, REMOVED, PartitionedTable, Table
 from tests import tables
 from tests.support import assert_same_rows
 
@@ -25,6 +26,26 @@ def test_scores_pass_through_csv_unchanged(spark, tmp_path):
     assert sorted(map(repr, read_back.collect())) == sorted(map(repr, scores.collect()))
 
 
+def test_any_category_passes_through_both_results(spark, tmp_path):
+    texts, template = tables.troublesome_texts("\n", "\r"), tables.scores()[-1]
+    rows = [template | {"cc_num": card, "category": text} for card, text in enumerate(texts)]
+    scores = tables.frame(spark, "score_archive", rows)
+    write_scores(scores, str(tmp_path / "scores"))
+    write_profiles(card_profiles(with_habit_flags(scores)), str(tmp_path / "profiles"))
+    assert_same_rows(read_scores(spark, str(tmp_path / "scores")).select("cc_num", "category"), enumerate(texts))
+    profiles = read_profiles(spark, str(tmp_path / "profiles"))
+    assert_same_rows(profiles.select("cc_num", "top_category"), enumerate(texts))
+
+
+def test_a_result_is_replaced_only_on_request(spark, tmp_path):
+    scores, path = tables.frame(spark, "score_archive", tables.scores()), str(tmp_path / "scores")
+    for rows in (3, 2, 1):
+        write_scores(scores.limit(rows), path, mode="overwrite")
+        assert read_scores(spark, path).count() == rows
+    with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
+        write_scores(scores, path)
+
+
 def test_scores_from_a_single_file_of_another_tool(spark, tmp_path):
     header = ",".join(tables.SCHEMAS["score_archive"])
     (tmp_path / "scores.csv").write_bytes(f"{header}\r\n7,2019-01-01 00:00:18,4.97,misc_net,12.5,0\r\n".encode())
@@ -78,7 +99,25 @@ def test_a_table_without_a_key_appends(spark, tmp_path):
     for value in "aab":
         table.add(pairs(spark, (1, value)))
     assert_same_rows(table.read(), [(1, "a"), (1, "a"), (1, "b")])
-    assert_same_rows(table.last_added(), [(1, "b")])
+
+
+def test_partitions_are_read_and_folded_on_their_own(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), ["id"], max_pieces=2)
+
+    def add(*rows):
+        table.add(pairs(spark, *rows).withColumns({PARTITION: F.sign("id"), REMOVED: F.col("value") == "gone"}))
+
+    add((-1, "a"), (1, "a"), (2, "a"), (3, "a"))
+    resting = table.read([-1]).inputFiles()
+    for change in [(1, "b"), (2, "gone"), (1, "c"), (4, "d")]:
+        add(change)
+
+    reopened = PartitionedTable(spark, str(tmp_path), ["id"])
+    assert_same_rows(reopened.read().drop(PARTITION), [(-1, "a"), (1, "c"), (3, "a"), (4, "d")])
+    assert_same_rows(reopened.last_added().drop(PARTITION), [(4, "d")])
+    assert sorted(reopened.read([-1]).inputFiles()) == sorted(resting)
+    assert len(reopened.read([1]).inputFiles()) <= len(resting) + 1
+    assert reopened.read([7]).isEmpty()
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
