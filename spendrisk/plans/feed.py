@@ -35,15 +35,22 @@ class _Batch:
 
 
 def merge_feed(transactions: Table, feed: DataFrame) -> DataFrame:
-    """Upsert the feed, uncleaned, and return each of its ids with the ``origin`` inserted or replaced.
+    """Upsert the feed, uncleaned, and return all rows with their ``origin``: inserted, replaced or kept.
 
-    A replaced row keeps the stored values of the columns that the feed does not carry.
+    A replaced row keeps the stored values of the columns that the feed does not carry. The stored
+    rows are joined once for the merge, and once more only if the result is read.
     """
-    batch = _Batch(feed)
-    details = batch.ids.join(transactions.read(), "semi").drop(*TRANSACTION[1:]).withColumn("origin", F.lit("replaced"))
+    batch, stored = _Batch(feed), transactions.read()
+    details = batch.ids.join(stored, "semi").drop(*TRANSACTION[1:]).withColumn("origin", F.lit("replaced"))
     merged = stage(batch.messages.join(details, TXN_ID, "left").fillna({"origin": "inserted"}), "merge")
     transactions.add(merged.drop("origin"))
-    return merged.select(TXN_ID, "origin")
+    return batch.ids.join(stored, "anti").withColumn("origin", F.lit("kept")).unionByName(merged)
+
+
+def merged_transactions(transactions: DataFrame, feed: DataFrame) -> DataFrame:
+    """The cleaned transactions as they would be with the feed merged in. Nothing stored changes."""
+    batch = _Batch(feed)
+    return clean(batch.ids.join(transactions.select(*TRANSACTION), "anti").unionByName(batch.messages))
 
 
 def build_label_table(transactions: DataFrame, labels: Table, rule: Rule = Rule()) -> None:
@@ -82,11 +89,16 @@ def relabel(transactions: DataFrame, feed: DataFrame, labels: Table, rule: Rule
     return changes.where(label_differs).select(TXN_ID, "old_label", "new_label")
 
 
-def score_feed(transactions: DataFrame, feed: DataFrame, scorer: Scorer) -> DataFrame:
-    """Features, label and score of each feed row, seen within its card's whole merged history."""
+def feed_features(transactions: DataFrame, feed: DataFrame, category_codes: Lookup, rule: Rule = Rule()) -> DataFrame:
+    """The features of each feed row, seen within its card's whole merged history."""
     batch = _Batch(feed)
     histories = batch.merged_histories(transactions, _cards(batch.messages), Census(transactions, CARD))
-    features = with_features(histories, scorer.category_codes, scorer.rule).where("_from_feed").drop("_from_feed")
+    return with_features(histories, category_codes, rule).where("_from_feed").drop("_from_feed")
+
+
+def score_feed(transactions: DataFrame, feed: DataFrame, scorer: Scorer) -> DataFrame:
+    """``feed_features`` with each row's label and score."""
+    features = feed_features(transactions, feed, scorer.category_codes, scorer.rule)
     return scorer.forest.score(with_label(features, scorer.rule))
 
 

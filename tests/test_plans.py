@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from spendrisk.plans import feed
 from spendrisk.queries import evaluation, features, habits, labels, loading, portfolio
 from spendrisk.scaling import limits
 from tests.support import configured, plan_of
@@ -75,6 +76,27 @@ def test_the_row_cap_is_a_filter_in_the_scan(spark, small_dir):
     assert "Exchange" not in plan
 
 
+def test_a_large_feed_is_merged_with_two_shuffles_of_the_stored_rows(spark, tight_limits, awkward_dir, monkeypatch):
+    plans, stage = [], feed.stage
+    monkeypatch.setattr(feed, "stage", lambda rows, name: (plans.append(plan_of(rows)), stage(rows, name))[1])
+    plans.append(plan_of(loading.feed_upsert(spark, awkward_dir)))
+    assert [len(re.findall(r"FileScan.*-snapshot", plan)) for plan in plans] == [1, 1]
+    assert not any("_salt" in plan or "Broadcast" in plan for plan in plans)
+
+
+def test_sliced_features_read_the_transactions_four_times(spark, awkward_dir, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+
+    def recorded(action):
+        return lambda rows, *arguments: (plans.append(plan_of(rows)), action(rows, *arguments))[1]
+
+    for action in ("count", "collect", "checkpoint"):
+        monkeypatch.setattr(frame, action, recorded(getattr(frame, action)))
+    with configured(spark, SLICED):
+        features.feature_matrix(spark, awkward_dir).collect()
+    assert sum(len(re.findall(r"FileScan.*card_txns", plan)) for plan in plans) == 4
+
+
 def test_top_lists_are_cut_before_they_are_gathered(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_of(portfolio.top_risk_cards(spark, small_dir))
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(labels.merchant_impulse_leaders(spark, small_dir)))
