@@ -45,13 +45,18 @@ def day_of_month_surge(labelled: DataFrame) -> DataFrame:
     return by_day.agg(money_mean(F.col(AMOUNT)).alias("avg_amt"), _impulse_pct())
 
 
+def with_age_band(txns: DataFrame, birth_date: str = "dob") -> DataFrame:
+    """Add ``age_band``, by the cardholder's age on the day of purchase."""
+    bands = (F.when(F.col("_age").between(low, high), f"{low}-{high}") for low, high in AGE_BANDS)
+    aged = txns.withColumn("_age", completed_years(F.col(birth_date), F.col(TIME)))
+    return aged.withColumn("age_band", F.coalesce(*bands, F.lit("unknown"))).drop("_age")
+
+
 def age_band_rates(labelled: DataFrame, birth_date: str = "dob") -> DataFrame:
     """Cards, purchases and impulse spending by the cardholder's age on the day of purchase."""
-    age = completed_years(F.col(birth_date), F.col(TIME))
-    bands = (F.when(F.col("_age").between(low, high), f"{low}-{high}") for low, high in AGE_BANDS)
     return (
-        labelled.withColumn("_age", age)
-        .groupBy(F.coalesce(*bands, F.lit("unknown")).alias("age_band"))
+        with_age_band(labelled, birth_date)
+        .groupBy("age_band")
         .agg(
             F.count_distinct(CARD).alias("n_cards"),
             F.count("*").alias("txn_count"),

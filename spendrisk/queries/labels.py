@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendrisk.columns import AMOUNT, CARD, CATEGORY, CRITERIA, LABEL, RAW_SCORE, TXN_ID
 from spendrisk.config import Rule, SourceColumns
-from spendrisk.operators import patterns, triggers
+from spendrisk.operators import patterns, resends, triggers
 from spendrisk.operators.cleaning import adapt, clean
 from spendrisk.operators.labels import label_point_in_time, label_transactions
 from spendrisk.operators.tallies import Tallies
@@ -79,6 +79,11 @@ def label_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return triggers.rule_sensitivity(_labelled(spark, data_dir))
 
 
+def resent_purchase_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card, the labels that change when purchases that stand twice under different ids count once."""
+    return resends.resend_effect(transactions(spark, data_dir))
+
+
 def configured_rule_on_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impulse rates per type of web event: the same rule on another source, by configuration alone."""
     events = clean(adapt(with_position(read_table(spark, data_dir, "events")), EVENT_COLUMNS))

@@ -113,3 +113,19 @@ _EVENT_FEATURES = f"""(
 CONFIGURED_RULE_ON_EVENTS = f"""
     SELECT category, count(*) AS txn_count, {_IMPULSE_COUNT}, {_IMPULSE_PCT}
     FROM {labelled(_EVENT_FEATURES)} GROUP BY category"""
+
+_ORIGINALS = f"""(
+    SELECT * FROM card_txns
+    QUALIFY trans_num IS NULL OR txn_id = min(txn_id) OVER (PARTITION BY cc_num, {TIME}, trans_num))"""
+
+RESENT_PURCHASE_EFFECT = f"""
+    SELECT cc_num, count(*) - count(once.impulse_label) AS n_resent,
+        count(*) FILTER (once.impulse_label IS NULL AND sent.impulse_label = 1) AS resent_impulse,
+        sum(sent.impulse_label)::BIGINT AS impulse_before,
+        sum(once.impulse_label)::BIGINT AS impulse_after,
+        count(*) FILTER (sent.impulse_label > once.impulse_label) AS labels_lost,
+        count(*) FILTER (sent.impulse_label < once.impulse_label) AS labels_gained,
+        (sum(sent.rapid_repeat) - sum(once.rapid_repeat))::BIGINT AS extra_rapid_repeats,
+        (sum(sent.high_velocity) - sum(once.high_velocity))::BIGINT AS extra_high_velocity
+    FROM {LABELS} sent LEFT JOIN {labelled(featured(cleaned(_ORIGINALS)))} once USING (txn_id, cc_num)
+    GROUP BY cc_num HAVING n_resent > 0"""

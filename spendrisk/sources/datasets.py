@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendrisk.columns import LABEL, PROBABILITY, TIER
+from spendrisk.columns import CRITERIA, LABEL, PROBABILITY, TIER
 from spendrisk.config import TIER_NAMES, Nudge
 from spendrisk.operators.cleaning import clean
 from spendrisk.runtime import scratch_path
@@ -60,3 +60,11 @@ def nudge_texts(spark: SparkSession, data_dir: str) -> dict[str, Nudge]:
     """The stored advice, at most one row for each of the three tiers."""
     rows = read_table(spark, data_dir, "nudge_texts").where(F.col(TIER).isin(*TIER_NAMES)).collect()
     return {row[TIER]: Nudge(row.short_nudge, tuple(row.nudges)) for row in rows}
+
+
+def trigger_nudge_texts(spark: SparkSession, data_dir: str) -> dict[tuple[str, str], str]:
+    """The stored advice by trigger and tier, from at most one row for each of the six triggers."""
+    table = read_table(spark, data_dir, "trigger_nudge_texts")
+    rows = table.where(F.col("trigger_name").isin(*CRITERIA.values())).collect()
+    texts = {(row.trigger_name, tier): row[f"{tier.lower()}_nudge"] for row in rows for tier in TIER_NAMES}
+    return {key: text for key, text in texts.items() if text is not None}
