@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendrisk.columns import CARD, TXN_ID
-from spendrisk.config import Settings
+from spendrisk.config import Settings, Tiers
 from spendrisk.functions.risk import mask_card
 from spendrisk.ml.evaluation import class_metrics, roc_points
 from spendrisk.operators.cleaning import first_rows
@@ -87,14 +87,19 @@ def run_scoring(
 
         training = train(txns, settings, tie_breakers=(TXN_ID, RECORD_ID))
         training.save(output.model_dir)
-        scored = stage(training.forest.score(training.rows).select(*SCORES.names, *HABIT_FLAGS), "scores")
-        write_scores(scored, output.scores_path)
-        write_profiles(card_profiles(scored, settings.tiers), output.profiles_path)
+        scored = _write_results(training.forest.score(training.rows), output, settings.tiers)
         _report(training, scored, read_profiles(spark, output.profiles_path), settings, output.reports_dir)
     log.info("Published scores and profiles in %s", version.path)
     return output
 
 
+def publish_results(scored: DataFrame, out_dir: str, tiers: Tiers = Tiers()) -> ScoringOutput:
+    """Publish the scores of rows that carry their features, and the profiles of their cards, as one version."""
+    with Versions(scored.sparkSession, out_dir).publish() as version:
+        _write_results(scored, ScoringOutput(version), tiers)
+    return ScoringOutput(version)
+
+
 def publish_scores(txns: DataFrame, out_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Fit on cleaned transactions, publish every row's score as CSV, and return the scores with their ids."""
     training = train(txns, settings)
@@ -112,6 +117,14 @@ def publish_profiles(profiles: DataFrame, out_dir: str) -> DataFrame:
     return read_profiles(profiles.sparkSession, path)
 
 
+def _write_results(scored: DataFrame, output: ScoringOutput, tiers: Tiers) -> DataFrame:
+    """Write both CSV results, scoring each row only once, and return the scores as stored for that."""
+    scored = stage(scored.select(*SCORES.names, *HABIT_FLAGS), "scores")
+    write_scores(scored, output.scores_path)
+    write_profiles(card_profiles(scored, tiers), output.profiles_path)
+    return scored
+
+
 def _report(training: Training, scored: DataFrame, profiles: DataFrame, settings: Settings, folder: str) -> None:
     spark, holdout = scored.sparkSession, training.holdout
     builders = {

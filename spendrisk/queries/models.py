@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendrisk.columns import CARD, LABEL, SCORE, TXN_ID
+from spendrisk.columns import CARD, LABEL, MEAN_SCORE, SCORE, TIER, TXN_ID
 from spendrisk.config import Settings
+from spendrisk.ml.drift import input_drift
+from spendrisk.ml.explanations import explain_scores
+from spendrisk.ml.fairness import fairness_audit
 from spendrisk.ml.forecast import backtest_last_week
 from spendrisk.ml.split import SplitSizes, class_weight_table, with_test_flag
 from spendrisk.operators.encoding import CATEGORY_CODE
+from spendrisk.operators.features import fit_features
 from spendrisk.operators.labels import label_transactions
 from spendrisk.plans.dashboard import run_export_to_dashboard
-from spendrisk.plans.feed import score_feed
-from spendrisk.plans.scoring import publish_scores, run_scoring
+from spendrisk.plans.feed import feed_features, score_feed
+from spendrisk.plans.refresh import refit_model, refresh_scores
+from spendrisk.plans.scoring import ScoringOutput, publish_results, publish_scores, run_scoring
 from spendrisk.plans.training import Scorer, train, validate_on_unseen_cards
 from spendrisk.runtime import scratch_path, stage
 from spendrisk.sources.datasets import nudge_texts, read_table, restored_export, transactions
 from spendrisk.sources.results import read_profiles
+from spendrisk.sources.table import Table
 
 
 def impulse_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +87,47 @@ def unseen_card_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_week_impulse_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's chance of an impulse purchase in the data's last week, and what happened."""
     return backtest_last_week(transactions(spark, data_dir))
+
+
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction's score, split into what each of the 24 inputs added or took away."""
+    training = train(transactions(spark, data_dir))
+    return explain_scores(training.forest, training.rows, keep=[TXN_ID, CARD, LABEL])
+
+
+def score_fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's error rates by gender and by age, and how far gender alone moves a score."""
+    training = train(transactions(spark, data_dir), keep=["dob"])
+    return fairness_audit(training.forest, training.rows)
+
+
+def feed_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input's distribution in the feed is from that in the stored transactions."""
+    history, codes = fit_features(transactions(spark, data_dir))
+    stored, feed = read_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "txn_feed")
+    return input_drift(history, feed_features(stored, feed, codes))
+
+
+def feed_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and publish once, then refresh with the feed. Returns the new profiles beside the previous scores."""
+    folder = scratch_path(spark, "refresh")
+    stored = Table(spark, f"{folder}/transactions", [TXN_ID])
+    stored.replace(read_table(spark, data_dir, "card_txns"))
+    training = train(transactions(spark, data_dir))
+    training.save(f"{folder}/model")
+    first = publish_results(training.forest.score(training.rows), f"{folder}/scoring")
+
+    settings = Settings(nudges=nudge_texts(spark, data_dir))
+    refresh_scores(stored, read_table(spark, data_dir, "txn_feed"), f"{folder}/model", folder, settings)
+    profiles = read_profiles(spark, ScoringOutput.current(spark, f"{folder}/scoring").profiles_path)
+    previous = read_profiles(spark, first.profiles_path).select(
+        CARD, F.col(MEAN_SCORE).alias("previous_mean_score"), F.col(TIER).alias("previous_tier")
+    )
+    return profiles.join(previous, CARD, "left")
+
+
+def model_refit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on the stored transactions, fit again with the feed, and compare the two on the last week."""
+    model_dir = scratch_path(spark, "model")
+    train(transactions(spark, data_dir)).save(model_dir)
+    return refit_model(read_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "txn_feed"), model_dir)
