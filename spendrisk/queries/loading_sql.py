@@ -16,7 +16,7 @@ _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 _TIME_TEXT = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
 _AMOUNT_TEXT = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
 
-_RECORDS = rf"""(
+EXPORT_RECORDS = rf"""(
     WITH split AS (
         SELECT file_name,
             regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') AS is_well_quoted,
@@ -44,9 +44,9 @@ _RECORDS = rf"""(
         END AS status
     FROM split WHERE fields[2] IS DISTINCT FROM '{TIME}')"""
 
-EXPORT_INGEST = f"SELECT {TRANSACTION_COLUMNS} FROM {_RECORDS} WHERE status = 'accepted'"
+EXPORT_INGEST = f"SELECT {TRANSACTION_COLUMNS} FROM {EXPORT_RECORDS} WHERE status = 'accepted'"
 
-EXPORT_VALIDATION_REPORT = f"SELECT file_name, status, count(*) AS n_records FROM {_RECORDS} GROUP BY ALL"
+EXPORT_VALIDATION_REPORT = f"SELECT file_name, status, count(*) AS n_records FROM {EXPORT_RECORDS} GROUP BY ALL"
 
 LOAD_SUMMARY = f"""
     SELECT count(*) AS n_rows, count(DISTINCT cc_num) AS n_cards,
