@@ -1,8 +1,9 @@
 """Which cards will make an impulse purchase in the coming week?
 
-A logistic regression learns from the last few weeks before a cutoff: what a card had done up to the
-start of a week, against whether it bought on impulse in that week. Nothing at or after the cutoff
-reaches the model, not even through the month-end baseline inside the training labels.
+A logistic regression learns from the last ``training_weeks`` before a cutoff, eight by default: all
+that a card had done up to the start of a week, against whether it bought on impulse in that week.
+Nothing at or after the cutoff reaches the model, not even through the month-end baseline inside the
+training labels.
 """
 
 from __future__ import annotations
