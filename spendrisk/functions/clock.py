@@ -37,6 +37,10 @@ def period_number(second: Column, period_seconds: int) -> Column:
     return F.floor(second / period_seconds)
 
 
+def day_number(second: Column) -> Column:
+    return period_number(second, SECONDS_PER_DAY)
+
+
 def hour_start(time: Column) -> Column:
     return from_epoch_micros(period_number(epoch_seconds(time), 3600) * (3600 * MICROS_PER_SECOND))
 

@@ -13,12 +13,13 @@ from spendrisk.sources.folders import IncompleteOutputError, Location, Version,
 
 # Set this column to true on a row given to ``add`` to take its key out of the table.
 REMOVED = "_removed"
-# The number of a row's partition in a ``PartitionedTable``.
-PARTITION = "_partition"
+# A row's date in a ``DatedTable``, in days since 1970.
+DAY = "_day"
 
 _VERSION = "_version"
 _SNAPSHOT, _CHANGES, _BATCH = "snapshot", "changes", "-batch"
-_PIECE_NAME = re.compile(r"piece=(-?\d+)")
+_PIECE_NAME = re.compile(r"week=(-?\d+)")
+_WEEK_DAYS = 7
 
 
 class Table:
@@ -76,12 +77,12 @@ class Table:
         return None, changes
 
 
-class PartitionedTable:
-    """A ``Table`` in numbered partitions, such as days, for data that grows without end.
+class DatedTable:
+    """A ``Table`` for data that grows without end. Rows carry their ``DAY``, and a key is unique within one.
 
-    Reading some partitions opens no others. A partition is folded on its own, by the write that
-    finds it in ``max_pieces``, so one that is no longer written to is never rewritten. Rows carry
-    their ``PARTITION``, and a key is unique within one.
+    Each write adds a piece to every week that it touches, sorted by day. Reading some days opens
+    only their weeks, and Parquet's statistics skip the other days in those. A week is folded on its
+    own, by the write that finds it in ``max_pieces``, so one that is left alone is never rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), max_pieces: int = 64):
@@ -91,24 +92,22 @@ class PartitionedTable:
         self._versions = Versions(spark, path)
         self._listed: tuple[Version | None, dict[int, tuple[str, ...]]] = (None, {})
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The given partitions, or all of them, as they are now."""
-        pieces = self._pieces()
-        chosen = [pieces.get(number, ()) for number in (pieces if partitions is None else set(partitions))]
-        is_rewritten = self.key and any(len(paths) > 1 for paths in chosen)
-        stored = self._open([path for paths in chosen for path in paths])
-        return _current(stored, [PARTITION, *self.key] if is_rewritten else ())
+    def read(self, days: Sequence[int] | None = None) -> DataFrame:
+        """The given days, or all of them, as they are now."""
+        if days is None:
+            return self._read_weeks(self._pieces())
+        return self._read_weeks({day // _WEEK_DAYS for day in days}).where(F.col(DAY).isin(list(days)))
 
     def add(self, rows: DataFrame, batch: int | None = None) -> None:
         """Upsert or append ``rows``, which hold no key twice, and note the stream batch they came from."""
-        rows, pieces = rows.withColumn(PARTITION, F.col(PARTITION).cast("long")), self._pieces()
+        rows, pieces = rows.withColumn(DAY, F.col(DAY).cast("long")), self._pieces()
         with self._versions.publish(_label(_CHANGES, batch)) as version:
             _write_pieces(_stamped(rows, version.number), f"{version.path}/added")
             added = self._list(version, "added")
             if not added:
                 _stamped(rows, version.number).limit(0).write.parquet(f"{version.path}/empty")
-            if crowded := [number for number in added if len(pieces.get(number, ())) >= self.max_pieces]:
-                _write_pieces(_stamped(self.read(crowded), version.number - 1), f"{version.path}/folded")
+            if crowded := [week for week in added if len(pieces.get(week, ())) >= self.max_pieces]:
+                _write_pieces(_stamped(self._read_weeks(crowded), version.number - 1), f"{version.path}/folded")
 
     def last_batch(self) -> int | None:
         """The stream batch of the latest write, if it named one."""
@@ -118,6 +117,13 @@ class PartitionedTable:
         """The rows of the latest write."""
         return _current(self._open(list(self._list(self._versions.current(), "added").values())), ())
 
+    def _read_weeks(self, weeks: Iterable[int]) -> DataFrame:
+        pieces = self._pieces()
+        chosen = [pieces.get(week, ()) for week in weeks]
+        is_rewritten = self.key and any(len(paths) > 1 for paths in chosen)
+        stored = self._open([path for paths in chosen for path in paths])
+        return _current(stored, [DAY, *self.key] if is_rewritten else ())
+
     def _open(self, paths: Sequence[str]) -> DataFrame:
         if paths:
             return self.spark.read.parquet(*paths)
@@ -126,7 +132,7 @@ class PartitionedTable:
         return self.spark.read.parquet(any_piece).limit(0)
 
     def _pieces(self) -> dict[int, tuple[str, ...]]:
-        """The folders that make up each partition. A version is listed only once."""
+        """The folders that make up each week. A version is listed only once."""
         listed, pieces = self._listed[0], dict(self._listed[1])
         unlisted = list(takewhile(lambda version: version != listed, self._versions.newest_first()))
         for version in reversed(unlisted):
@@ -141,8 +147,9 @@ class PartitionedTable:
 
 
 def _write_pieces(rows: DataFrame, path: str) -> None:
-    """Rebalancing gives a small partition one file, and splits a large one over many tasks."""
-    rows.withColumn("piece", F.col(PARTITION)).hint("rebalance", "piece").write.parquet(path, partitionBy="piece")
+    """Rebalancing gives a small week one file, and splits a large one over many tasks."""
+    by_week = rows.withColumn("week", F.floor(F.col(DAY) / _WEEK_DAYS)).hint("rebalance", "week")
+    by_week.sortWithinPartitions("week", DAY).write.parquet(path, partitionBy="week")
 
 
 def _stamped(rows: DataFrame, version: int) -> DataFrame:

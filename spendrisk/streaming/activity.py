@@ -11,55 +11,54 @@ from pyspark.sql import functions as F
 
 from spendrisk.columns import AMOUNT, CARD, CATEGORY, TIME
 from spendrisk.config import Rule
-from spendrisk.functions.clock import epoch_seconds, hour_start
+from spendrisk.functions.clock import day_number, epoch_seconds, hour_start
 from spendrisk.functions.numeric import money_sum
 from spendrisk.operators.sprees import CHAIN, merge_chains, purchase_spans, with_chain
 from spendrisk.runtime import checkpoint
 from spendrisk.scaling.joins import Lookup
-from spendrisk.sources.table import PARTITION, REMOVED
+from spendrisk.sources.table import DAY, REMOVED
 from spendrisk.streaming.feed import first_deliveries
-from spendrisk.streaming.jobs import Job, LiveTable, add_once, partitions_of
+from spendrisk.streaming.jobs import Job, LiveTable, add_once, days_of
 
 
 def start_hourly_spend(feed: DataFrame, job: Job) -> LiveTable:
     """Purchases and spend per wall-clock hour and category. The sums are kept in the stream's state."""
-    table = job.partitioned_table(feed.sparkSession, "hourly_spend", ["hour_start", CATEGORY])
+    table = job.dated_table(feed.sparkSession, "hourly_spend", ["hour_start", CATEGORY])
     hours = (
         first_deliveries(feed)
         .groupBy(hour_start(F.col(TIME)).alias("hour_start"), CATEGORY)
         .agg(F.count("*").alias("txn_count"), money_sum(F.col(AMOUNT)).alias("total_spend"))
-        .withColumn(PARTITION, job.partition(epoch_seconds(F.col("hour_start"))))
+        .withColumn(DAY, day_number(epoch_seconds(F.col("hour_start"))))
     )
     query = job.for_each_update(hours, lambda changed, batch: add_once(table, changed, batch))
-    return LiveTable(query, lambda: table.read().drop(PARTITION))
+    return LiveTable(query, lambda: table.read().drop(DAY))
 
 
 def start_rapid_repeat_runs(feed: DataFrame, job: Job, rule: Rule = Rule()) -> LiveTable:
     """Runs of two or more purchases on a card, each under five minutes after the one before.
 
     The table also keeps lone purchases, since a late row may yet join them into a run. A run is
-    stored in every partition that it reaches into, so a batch opens only the days of its own rows.
+    stored under every day that it reaches into, so a batch opens only the days of its own rows.
     """
     pause = rule.rapid_repeat_seconds
-    table = job.partitioned_table(feed.sparkSession, "runs", [CARD, "started_at"])
+    table = job.dated_table(feed.sparkSession, "runs", [CARD, "started_at"])
     start, end = epoch_seconds(F.col("started_at")), epoch_seconds(F.col("ended_at"))
 
-    def in_each_partition(spans: DataFrame, margin: int = 0) -> DataFrame:
-        partitions = F.sequence(job.partition(start - margin), job.partition(end + margin))
-        return spans.withColumn(PARTITION, F.explode(partitions))
+    def under_each_day(spans: DataFrame, margin: int = 0) -> DataFrame:
+        return spans.withColumn(DAY, F.explode(F.sequence(day_number(start - margin), day_number(end + margin))))
 
     def add_batch(arrivals: DataFrame, batch: int) -> None:
         spans = checkpoint(purchase_spans(arrivals, pause).withColumn("is_new", F.lit(True)))
         if batch > 0:
-            reached = checkpoint(in_each_partition(spans, pause).select(CARD, PARTITION).distinct())
-            stored = table.read(partitions_of(reached))
-            nearby = Lookup(reached, CARD, PARTITION).join(stored, "semi").drop(PARTITION).distinct()
+            reached = checkpoint(under_each_day(spans, pause).select(CARD, DAY).distinct())
+            stored = table.read(days_of(reached))
+            nearby = Lookup(reached, CARD, DAY).join(stored, "semi").drop(DAY).distinct()
             spans = nearby.withColumn("is_new", F.lit(False)).unionByName(spans)
-        add_once(table, in_each_partition(_run_changes(with_chain(spans, pause))), batch)
+        add_once(table, under_each_day(_run_changes(with_chain(spans, pause))), batch)
 
     def current_runs() -> DataFrame:
-        each_once = table.read().where(F.col(PARTITION) == job.partition(start))
-        return each_once.where(F.col("txn_count") >= 2).drop(PARTITION)
+        each_once = table.read().where(F.col(DAY) == day_number(start))
+        return each_once.where(F.col("txn_count") >= 2).drop(DAY)
 
     return LiveTable(job.for_each_update(first_deliveries(feed), add_batch), current_runs)
 

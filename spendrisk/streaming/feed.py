@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from spendrisk.columns import CARD, TIME, TRANSACTION, TXN_ID
 from spendrisk.config import Rule
-from spendrisk.functions.clock import epoch_seconds, period_number
+from spendrisk.functions.clock import day_number, epoch_seconds, period_number
 from spendrisk.operators.cleaning import clean
 from spendrisk.operators.features import HistoryFeature, with_history
 from spendrisk.runtime import checkpoint
 from spendrisk.scaling.joins import Census, Lookup
 from spendrisk.scaling.windows import rows_looked_back
-from spendrisk.sources.table import PARTITION, PartitionedTable, Table
-from spendrisk.streaming.jobs import Job, LiveTable, add_once, partitions_of
+from spendrisk.sources.table import DAY, DatedTable, Table
+from spendrisk.streaming.jobs import Job, LiveTable, add_once, days_of
 
 _PERIOD = "_period"
 _STALE = "_stale"
@@ -46,7 +46,7 @@ def keep_revised(
 
     ``feature`` is derived for the new rows and for the rows that a late one comes shortly before.
     ``result`` gets those, and the stored rows that they were derived from, and returns the rows to
-    upsert, still with their ``PARTITION``.
+    upsert, still with their ``DAY``.
 
     A batch's cost does not grow with the stream's age. Each card has one summary row: its tail of
     latest purchases, and its row counts per period. Most new rows need only the tail. For a very
@@ -54,29 +54,29 @@ def keep_revised(
     """
     spark = feed.sparkSession
     reach = Reach(rows_looked_back(feature.measures), rule.velocity_seconds)
-    history, table = job.partitioned_table(spark, "history"), job.partitioned_table(spark, name, [TXN_ID])
+    history, table = job.dated_table(spark, "history"), job.dated_table(spark, name, [TXN_ID])
     summaries = Table(spark, f"{job.folder}/cards", [CARD], _CARD_TABLE_CHANGES)
 
     def revise(arrivals: DataFrame, batch: int) -> None:
-        partition = job.partition(epoch_seconds(F.col(TIME)))
-        add_once(history, arrivals.withColumn(PARTITION, partition), batch)
+        day = day_number(epoch_seconds(F.col(TIME)))
+        add_once(history, arrivals.withColumn(DAY, day), batch)
         # The summaries are written last, so a replayed batch is either done or finds them as they were before it.
         if summaries.last_batch() == batch:
             return
-        new = checkpoint(history.last_added().select(*TRANSACTION))
+        new = history.last_added().select(*TRANSACTION)
         if batch == 0:
             known, nearby = None, new.withColumn(_STALE, F.lit(True))
         else:
             touched = Lookup(checkpoint(new.groupBy(CARD).agg(F.min(TIME).alias(_FIRST_NEW))), CARD)
             # Spark applies a semi-join, unlike an inner join, before it looks for each card's latest version.
             known = checkpoint(touched.join(touched.join(summaries.read(), "semi"), "inner"))
-            nearby = checkpoint(reach.stored_neighbours(new, known, history, job).union(new.select("*", F.lit(True))))
-        revised = with_history(nearby, [feature], rule).where(_STALE).withColumn(PARTITION, partition)
+            nearby = checkpoint(reach.stored_neighbours(new, known, history).union(new.select("*", F.lit(True))))
+        revised = with_history(nearby, [feature], rule).where(_STALE).withColumn(DAY, day)
         if table.last_batch() != batch:
             table.add(result(revised, nearby), batch)
         summaries.add(reach.summaries(new, known), batch)
 
-    return LiveTable(job.for_each_update(first_deliveries(feed), revise), lambda: table.read().drop(PARTITION))
+    return LiveTable(job.for_each_update(first_deliveries(feed), revise), lambda: table.read().drop(DAY))
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ class Reach:
         periods = F.collect_list(F.struct(_PERIOD, "rows")).alias("periods")
         return tails.join(self._period_counts(new, known).groupBy(CARD).agg(periods).hint("merge"), CARD)
 
-    def stored_neighbours(self, new: DataFrame, known: DataFrame, history: PartitionedTable, job: Job) -> DataFrame:
+    def stored_neighbours(self, new: DataFrame, known: DataFrame, history: DatedTable) -> DataFrame:
         """The earlier batches' rows that ``new`` can change, marked stale, and the rows that any of them read."""
         first_new = F.col(_FIRST_NEW)
         before = F.filter("tail", lambda row: row[TIME] < first_new)
@@ -111,10 +111,10 @@ class Reach:
         is_enough = (F.size("tail") < self.tail_rows) | ((F.size(before) >= self.rows) & (spanned >= self.seconds))
         neighbours = known.where(is_enough).select(F.inline("tail"), _FIRST_NEW, F.lit(True).alias(_STALE))
         if not known.where(~is_enough).isEmpty():
-            neighbours = neighbours.unionByName(self._from_history(new, known.where(~is_enough), history, job))
+            neighbours = neighbours.unionByName(self._from_history(new, known.where(~is_enough), history))
         return neighbours.select(*TRANSACTION, (F.col(_STALE) & (F.col(TIME) >= first_new)).alias(_STALE))
 
-    def _from_history(self, new: DataFrame, cards: DataFrame, history: PartitionedTable, job: Job) -> DataFrame:
+    def _from_history(self, new: DataFrame, cards: DataFrame, history: DatedTable) -> DataFrame:
         in_order = Window.partitionBy(CARD).orderBy(_PERIOD)
         in_reverse = Window.partitionBy(CARD).orderBy(F.desc(_PERIOD))
         period, end = F.col(_PERIOD), F.col("end")
@@ -124,7 +124,7 @@ class Reach:
         rows_since_new = start - F.max(F.when(F.col("has_new"), end)).over(in_order)
         periods_to_stale = F.min(F.when(F.col(_STALE), period)).over(in_reverse) - period
         rows_to_stale = F.min(F.when(F.col(_STALE), start)).over(in_reverse) - end
-        partitions = F.sequence(job.partition(period * self.seconds), job.partition((period + 1) * self.seconds - 1))
+        days = F.sequence(day_number(period * self.seconds), day_number((period + 1) * self.seconds - 1))
         needed = checkpoint(
             self._period_counts(new, cards)
             .join(cards.select(CARD, _FIRST_NEW), CARD)
@@ -132,11 +132,11 @@ class Reach:
             .withColumn(_STALE, (periods_since_new <= 1) | (rows_since_new < self.rows))
             .withColumn("is_read", (periods_to_stale <= 1) | (rows_to_stale < self.rows))
             .where("is_read")
-            .select(CARD, _PERIOD, F.explode(partitions).alias(PARTITION), _FIRST_NEW, _STALE)
+            .select(CARD, _PERIOD, F.explode(days).alias(DAY), _FIRST_NEW, _STALE)
         )
-        rows = history.read(partitions_of(needed)).withColumn(_PERIOD, self._period())
-        keys = (CARD, _PERIOD, PARTITION)
-        found = Lookup(needed, *keys).join(rows, "inner", Census(rows, *keys)).drop(_PERIOD, PARTITION)
+        rows = history.read(days_of(needed)).withColumn(_PERIOD, self._period())
+        keys = (CARD, _PERIOD, DAY)
+        found = Lookup(needed, *keys).join(rows, "inner", Census(rows, *keys)).drop(_PERIOD, DAY)
         return Lookup(new.select(TXN_ID), TXN_ID).join(found, "anti")
 
     def _period_counts(self, new: DataFrame, known: DataFrame | None) -> DataFrame:

@@ -6,11 +6,10 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spendrisk.functions.clock import SECONDS_PER_DAY, period_number
-from spendrisk.sources.table import PARTITION, PartitionedTable, Table
+from spendrisk.sources.table import DAY, DatedTable, Table
 
 # No row is ever too late to count, so state has no watermark to end it and belongs off the heap.
 _STATE_DEFAULTS = {
@@ -38,23 +37,17 @@ class Job:
     """The folder of a streaming job's checkpoint and tables. Starting it there again resumes it.
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one it
-    works through what has arrived and ends. Tables that grow with the feed are partitioned by
-    purchase time, in spans of ``partition_days``, which must stay the same when a job resumes.
+    works through what has arrived and ends.
     """
 
     folder: str
     interval: str | None = None
-    partition_days: int = 1
 
     def table(self, spark: SparkSession, name: str, key: Sequence[str]) -> Table:
         return Table(spark, f"{self.folder}/{name}", key)
 
-    def partitioned_table(self, spark: SparkSession, name: str, key: Sequence[str] = ()) -> PartitionedTable:
-        return PartitionedTable(spark, f"{self.folder}/{name}", key)
-
-    def partition(self, second: Column) -> Column:
-        """The partition that an epoch second belongs to."""
-        return period_number(second, self.partition_days * SECONDS_PER_DAY)
+    def dated_table(self, spark: SparkSession, name: str, key: Sequence[str] = ()) -> DatedTable:
+        return DatedTable(spark, f"{self.folder}/{name}", key)
 
     def configure(self, writer: DataStreamWriter) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -71,12 +64,12 @@ class Job:
         return LiveTable(self.for_each_update(aggregate, lambda rows, batch: add_once(table, rows, batch)), table.read)
 
 
-def partitions_of(rows: DataFrame) -> list[int]:
-    """The partitions that ``rows`` name. The calendar bounds their number."""
-    return [number for (number,) in rows.select(PARTITION).distinct().collect()]
+def days_of(rows: DataFrame) -> list[int]:
+    """The days that ``rows`` name. The calendar bounds their number."""
+    return [day for (day,) in rows.select(DAY).distinct().collect()]
 
 
-def add_once(table: Table | PartitionedTable, rows: DataFrame, batch: int) -> None:
+def add_once(table: Table | DatedTable, rows: DataFrame, batch: int) -> None:
     """Add a batch's rows, unless the batch is being replayed and the table has them already."""
     if table.last_batch() == batch:
         # Spark commits a batch's state only when its rows have been computed.

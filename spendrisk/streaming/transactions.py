@@ -12,7 +12,7 @@ from spendrisk.operators.features import recent_behaviour, velocity, with_frozen
 from spendrisk.operators.labels import recent_criteria, with_label
 from spendrisk.plans.training import Scorer
 from spendrisk.scaling.joins import Census, Lookup
-from spendrisk.sources.table import PARTITION
+from spendrisk.sources.table import DAY
 from spendrisk.streaming.feed import keep_revised
 from spendrisk.streaming.jobs import Job, LiveTable
 
@@ -24,7 +24,7 @@ def start_velocity_alerts(feed: DataFrame, job: Job, rule: Rule = Rule()) -> Liv
     """
 
     def alerts(rows: DataFrame, stored: DataFrame) -> DataFrame:
-        return rows.where(F.col(VELOCITY) >= rule.min_velocity).select(TXN_ID, CARD, TIME, VELOCITY, PARTITION)
+        return rows.where(F.col(VELOCITY) >= rule.min_velocity).select(TXN_ID, CARD, TIME, VELOCITY, DAY)
 
     return keep_revised(feed, job, "alerts", velocity(rule), alerts, rule)
 
@@ -34,7 +34,7 @@ def start_labelling(feed: DataFrame, job: Job, card_totals: Lookup, rule: Rule =
 
     def labels(rows: DataFrame, stored: DataFrame) -> DataFrame:
         features = with_frozen_lifetime(rows, card_totals, Census(stored, CARD), rule)
-        return with_label(features, rule).select(TXN_ID, CARD, RAW_SCORE, LABEL, PARTITION)
+        return with_label(features, rule).select(TXN_ID, CARD, RAW_SCORE, LABEL, DAY)
 
     return keep_revised(feed, job, "labels", recent_criteria(rule), labels, rule)
 
@@ -47,6 +47,6 @@ def start_scoring(feed: DataFrame, job: Job, model_dir: str) -> LiveTable:
     def scores(rows: DataFrame, stored: DataFrame) -> DataFrame:
         features = with_frozen_lifetime(rows, scorer.card_totals, Census(stored, CARD), rule)
         features = with_codes(features, scorer.category_codes, Census(stored, CATEGORY))
-        return scorer.forest.score(with_label(features, rule)).select(TXN_ID, CARD, LABEL, SCORE, PARTITION)
+        return scorer.forest.score(with_label(features, rule)).select(TXN_ID, CARD, LABEL, SCORE, DAY)
 
     return keep_revised(feed, job, "scores", recent_behaviour(rule), scores, rule)

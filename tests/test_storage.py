@@ -9,7 +9,7 @@ from spendrisk.operators.profiles import card_profiles, with_habit_flags
 from spendrisk.runtime import shared_folder
 from spendrisk.sources.folders import IncompleteOutputError, Versions
 from spendrisk.sources.results import read_profiles, read_scores, write_profiles, write_scores
-from spendrisk.sources.table import PARTITION, REMOVED, PartitionedTable, Table
+from spendrisk.sources.table import DAY, REMOVED, DatedTable, Table
 from tests import tables
 from tests.support import assert_same_rows
 
@@ -101,23 +101,23 @@ def test_a_table_without_a_key_appends(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "a"), (1, "a"), (1, "b")])
 
 
-def test_partitions_are_read_and_folded_on_their_own(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), ["id"], max_pieces=2)
+def test_weeks_are_read_and_folded_on_their_own(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), ["id"], max_pieces=2)
 
     def add(*rows):
-        table.add(pairs(spark, *rows).withColumns({PARTITION: F.sign("id"), REMOVED: F.col("value") == "gone"}))
+        table.add(pairs(spark, *rows).withColumns({DAY: F.sign("id"), REMOVED: F.col("value") == "gone"}))
 
     add((-1, "a"), (1, "a"), (2, "a"), (3, "a"))
     resting = table.read([-1]).inputFiles()
     for change in [(1, "b"), (2, "gone"), (1, "c"), (4, "d")]:
         add(change)
 
-    reopened = PartitionedTable(spark, str(tmp_path), ["id"])
-    assert_same_rows(reopened.read().drop(PARTITION), [(-1, "a"), (1, "c"), (3, "a"), (4, "d")])
-    assert_same_rows(reopened.last_added().drop(PARTITION), [(4, "d")])
+    reopened = DatedTable(spark, str(tmp_path), ["id"])
+    assert_same_rows(reopened.read().drop(DAY), [(-1, "a"), (1, "c"), (3, "a"), (4, "d")])
+    assert_same_rows(reopened.last_added().drop(DAY), [(4, "d")])
     assert sorted(reopened.read([-1]).inputFiles()) == sorted(resting)
     assert len(reopened.read([1]).inputFiles()) <= len(resting) + 1
-    assert reopened.read([7]).isEmpty()
+    assert reopened.read([2]).isEmpty() and reopened.read([7]).isEmpty()
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
