@@ -25,7 +25,7 @@ from spendrisk.llm.expressions import DOC_ID, TEXT, by_key
 from spendrisk.llm.graph import connected_components, join_hot_keys
 from spendrisk.llm.tasks import combine, per_text, window_hashes, word_hashes
 from spendrisk.runtime import stage
-from spendrisk.scaling.joins import Census, Lookup
+from spendrisk.scaling.joins import Lookup
 
 SIZE = "n_shingles"
 
@@ -80,9 +80,8 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
         return docs
 
     def collapse(rows: DataFrame) -> DataFrame:
-        ids = Census(rows, "key", spread_by=["row"])
-        first = F.min(F.struct(F.col("row")[TEXT], "row"))["row"].alias("row")
-        return repeated.join(rows, "anti", ids).union(repeated.join(rows, "semi", ids).groupBy("key").agg(first))
+        first = F.min_by("row", F.struct(F.col("row")[TEXT], F.to_json("row"))).alias("row")
+        return repeated.join(rows, "anti").union(repeated.join(rows, "semi").groupBy("key").agg(first))
 
     return by_key(docs, F.col(DOC_ID), collapse)
 

@@ -59,7 +59,8 @@ def test_awkward_rows(spark):
 
 def test_one_row_of_each_group_stays(spark, tight_limits):
     rows = [(3, prose(1)), (2, prose(1)), (2, prose(1)), (4, "b"), (4, "a"), (None, prose(1)), (5, None), (6, None)]
-    kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "text")
+    with_a_map = documents(spark, rows).withColumn("tags", F.create_map(F.lit("lang"), "lang"))
+    kept = drop_near_duplicates(with_a_map).select("doc_id", "text")
     assert_same_rows(kept, [(2, prose(1)), (4, "a"), (None, prose(1)), (5, None), (6, None)])
 
 
