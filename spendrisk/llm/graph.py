@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendrisk.llm.expressions import fields_of
 from spendrisk.runtime import stage
 
 
@@ -14,9 +13,10 @@ def join_hot_keys(rows: DataFrame, per_key: DataFrame, key: str | list[str], how
     """A many-to-one join of two large tables that splits each hot key over several tasks.
 
     Adaptive execution does the splitting, but only where both sides come straight from a shuffle.
-    So ``per_key``, usually an aggregate on that very key, is written out first.
+    ``per_key`` is usually an aggregate on that very key, so its columns are made anew, which has
+    Spark shuffle it again.
     """
-    return rows.join(stage(per_key, "per-key").hint("merge"), key, how)
+    return rows.join(per_key.select(fields_of(F.struct("*"))).hint("merge"), key, how)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,22 +26,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     alternate, so even a long chain takes few passes, and no node's neighbours are ever gathered.
     """
     edges = stage(edges.distinct(), "edges")
-    steps = cycle([_small_star, _large_star])
     while not _is_stars(edges):
-        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-        edges = stage(next(steps)(edges, parents).distinct(), "edges")
+        edges = stage(_large_star(_small_star(edges).distinct()).distinct(), "edges")
     return edges
 
 
-def _small_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("parent"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return join_hot_keys(edges, parents, "high").select(child.alias("high"), F.col("parent").alias("low"))
+    return join_hot_keys(edges, _parents(edges), "high").select(child.alias("high"), F.col("parent").alias("low"))
 
 
-def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to its smallest neighbour."""
-    joined = join_hot_keys(edges, parents.withColumnRenamed("high", "low"), "low", "left")
+    joined = join_hot_keys(edges, _parents(edges).withColumnRenamed("high", "low"), "low", "left")
     return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 

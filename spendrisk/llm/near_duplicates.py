@@ -92,9 +92,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = stage(signatures.where(F.col(SIZE) > 0).groupBy("fingerprint").agg(F.min(DOC_ID).alias(DOC_ID)), "sets")
 
     members = _candidate_groups(signatures.join(sets.hint("merge"), DOC_ID, "semi"), similarity)
-    candidates = Lookup(stage(members.select(DOC_ID).distinct(), "candidates"), DOC_ID).join(docs, "semi")
-    shingles = per_text(lambda text: _shingles(text, similarity).view(np.int64), "array<bigint>")
-    components = _confirm(members, stage(candidates.select(DOC_ID, shingles.alias("shingles")), "shingles"), similarity)
+    shingles = per_text(lambda text: _shingles(text, similarity).view(np.int64), "array<bigint>").alias("shingles")
+    components = _confirm(members, stage(_among(docs, members).select(DOC_ID, shingles), "shingles"), similarity)
 
     labelled = _with_label(sets, components).select("fingerprint", "label")
     component = F.coalesce("label", DOC_ID)
@@ -180,7 +179,7 @@ def _confirm(members: DataFrame, shingles: DataFrame, similarity: Similarity) ->
     divided = stage(_with_label(members.where(F.col("blocks") > 1), components), "large-groups")
     if divided.isEmpty():
         return components
-    return connected_components(components.union(_links_across_blocks(divided, shingles, similarity)))
+    return connected_components(components.union(_links_across_blocks(divided, _among(shingles, divided), similarity)))
 
 
 def _links_across_blocks(members: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,6 +220,10 @@ def _able_to_link(members: DataFrame, shingles: DataFrame, similarity: Similarit
     return members.join(private, ["pivot", DOC_ID], "left").where(best_case).drop("count")
 
 
+def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return Lookup(stage(members.select(DOC_ID).distinct(), "member-ids"), DOC_ID).join(rows, "semi")
+
+
 def _blocks_needed(among: Column, similarity: Similarity) -> Column:
     return F.ceil(F.sum(F.when(among, F.col(SIZE) + _DOCUMENT_WEIGHT).otherwise(0)) / similarity.block_shingles)
 
