@@ -83,7 +83,7 @@ def test_feature_table_keeps_other_columns(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["txn_id"])
     build_feature_table(tables.frame(spark, "card_txns", rows), table)
 
-    assert table.read().columns == [*TRANSACTION, *FEATURES, "merchant", "dob"]
+    assert table.read().columns == [*TRANSACTION, *FEATURES, "merchant", "dob", "trans_num"]
     passed = ["txn_id", "merchant", "dob"]
     assert_same_rows(table.read().select(passed), brute_force.project(brute_force.cleaned(rows), passed))
 
