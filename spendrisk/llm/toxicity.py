@@ -30,6 +30,8 @@ SEED_WORDS = {
 
 # The G statistic that chance exceeds once in a hundred times.
 _SIGNIFICANT = 6.63
+# In a large corpus even function words are significant, so a word must also multiply a category's odds by this.
+_MIN_ODDS_RATIO = 3
 
 
 @dataclass(frozen=True)
@@ -138,7 +140,8 @@ def _telling_words(examples: DataFrame, categories: Sequence[str], limit: int) -
 
     def excess(category: str) -> Column:
         texts, inside, rate = F.col("_texts"), F.col(category), totals[category] / max(totals["_texts"], 1)
-        return F.when(inside > texts * rate, term(inside, texts * rate) + term(texts - inside, texts * (1 - rate)))
+        is_telling = inside * (1 - rate) > _MIN_ODDS_RATIO * (texts - inside) * rate
+        return F.when(is_telling, term(inside, texts * rate) + term(texts - inside, texts * (1 - rate)))
 
     ranked = (
         examples.select(F.explode(_distinct_words()).alias("_word"), *categories)
