@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.llm.expressions import DOC_ID, TEXT, WORD, by_key, constant, row_key, text_or_empty
+from spendrisk.llm.graph import join_hot_keys
 from spendrisk.operators.ordering import with_rank
 from spendrisk.runtime import stage
 from spendrisk.scaling.joins import Census, Lookup
@@ -79,11 +80,14 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row, with all its columns, as many times as ``plan_mix`` says."""
-    chosen = Lookup(stage(_plan(docs, mixture).where(F.col("copies") > 0).select("key", "copies"), "mix"), "key")
+    """Each row, with all its columns, as many times as ``plan_mix`` says.
+
+    The plan has a row per document, so it is joined by a shuffle, which also interleaves the sources.
+    """
+    chosen = _plan(docs, mixture).where(F.col("copies") > 0).select("key", "copies")
 
     def repeat(rows: DataFrame) -> DataFrame:
-        return chosen.join(rows, "inner").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        return join_hot_keys(rows, chosen, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
     return by_key(docs, row_key(SOURCE, TEXT), repeat)
 
