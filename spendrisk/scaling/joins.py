@@ -67,9 +67,13 @@ class Lookup:
     def row_count(self) -> int:
         return self._size[0]
 
+    @property
+    def byte_count(self) -> int:
+        return self._size[1]
+
     @property
     def fits_broadcast(self) -> bool:
-        return self._size[1] <= MAX_BROADCAST_BYTES.of(self.table.sparkSession)
+        return self.byte_count <= MAX_BROADCAST_BYTES.of(self.table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left", census: Census | None = None) -> DataFrame:
         """Join ``rows`` to the table: inner, left, semi or anti.
