@@ -166,7 +166,11 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _windows(docs: DataFrame, widths: Sequence[int], matching: Matching) -> DataFrame:
-    hashes = (_window_hash(_window_of("words", width), _window_of("kinds", width), matching) for width in widths)
+    """Each window as a template, and also word for word if it has a name: any word may be capitalised."""
+    hashes = []
+    for width in widths:
+        words, kinds = _window_of("words", width), _window_of("kinds", width)
+        hashes += [_window_hash(words, kinds, matching), F.when(F.lit(_NAME).isin(kinds), F.xxhash64(*words))]
     return (
         docs.select(DOC_ID, TEXT, row_key(TEXT).alias("key"))
         .select(DOC_ID, "key", _canonical_form())

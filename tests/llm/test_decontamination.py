@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -38,6 +39,8 @@ CASES = {
     ),
     "slots of other types": (QUESTION.format(1, 2, "Tom", "Ann", "things"), None),
     "an item shorter than a window": (ITEMS[1][1], (2, 0)),
+    "a short item that starts a sentence": (ITEMS[1][1].capitalize(), (2, 0)),
+    "in the capitals of a headline": (re.sub(r"\w{4,}", lambda word: word[0].capitalize(), ITEMS[0][1]), (1, 0)),
     "a list of names": (ITEMS[2][1], (3, 0)),
     "a list of other names": ("Lima Quito Cairo Accra Delhi Hanoi Seoul Tokyo Manila", None),
     "an item too short to search for": (ITEMS[3][1], None),
@@ -61,6 +64,13 @@ def test_leaks_are_told_from_lookalikes(leaks, name):
     assert found == ([CASES[name][1]] if CASES[name][1] else [])
 
 
+def test_a_copy_is_found_whole_however_it_is_capitalised(spark, items):
+    rng, styles = random.Random(0), (str.lower, str.upper, str.capitalize)
+    copies = [" ".join(rng.choice(styles)(word) for word in text.split()) for _, text in ITEMS[:3] * 20]
+    found = find_leaks(numbered(spark, copies), items).select("doc_id", "item_id", "coverage").collect()
+    assert sorted(found) == [(number, number % 3 + 1, 1.0) for number in range(len(copies))]
+
+
 def test_a_leak_is_located(leaks):
     (leak,) = (leak for leak in leaks if leak.doc_id == 0)
     assert (leak.first_token, leak.last_token, leak.matched_tokens, leak.coverage) == (20, 47, 28, 1.0)
