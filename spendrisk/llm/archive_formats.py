@@ -94,7 +94,7 @@ def warc_record(capture: Capture, original: Mapping[str, str] | None = None) ->
     if capture.record_type != "warcinfo":
         fields["WARC-Target-URI"] = capture.url
         fields["WARC-IP-Address"] = capture.ip_address
-        fields["WARC-Payload-Digest"] = f"sha1:{digest(capture.payload)}"
+        fields["WARC-Payload-Digest"] = f"sha1:{original['payload_digest'] if original else digest(capture.payload)}"
     if original:
         fields["WARC-Profile"] = _REVISIT_PROFILE
         fields["WARC-Refers-To"] = original["record_id"]

@@ -1,13 +1,15 @@
 """Convert a crawl from legacy ARC files to WARC, storing each payload once, and read WARC files.
 
 A first pass indexes every record's digest, and the index alone decides which records become
-revisits. A second pass rewrites each file with its list of revisits at hand, so payloads are never
-grouped or sorted. Files are read and written by Spark, on any file system that it can reach. A
-task holds one compressed file at a time; ARC files are 100 MB by convention.
+revisits. Those are written from the index, into files of their own. A second pass rewrites the
+other records, and needs just one bit per record to tell them apart, so payloads are not shuffled.
+Files are read and written by Spark, on any file system that it can reach. A task holds one
+compressed file at a time; ARC files are 100 MB by convention.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -17,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from spendrisk.llm.archive_formats import DAMAGED, digest, read_arc, read_warc, split_http, warc_record
+from spendrisk.llm.archive_formats import DAMAGED, Capture, digest, read_arc, read_warc, split_http, warc_record
 from spendrisk.llm.graph import join_hot_keys
 from spendrisk.runtime import stage
 from spendrisk.scaling.joins import Lookup
+from spendrisk.scaling.limits import MAX_BROADCAST_BYTES
 
-_INDEX = """path string, offset bigint, record_type string, record_id string, url string, date string,
-    http_headers string, payload_bytes bigint, payload_digest string, is_truncated boolean"""
+_CAPTURE_FIELDS = ("offset", "record_type", "url", "ip_address", "date", "media_type", "is_truncated")
+_INDEX = """path string, number bigint, record_id string, offset bigint, record_type string, url string,
+    ip_address string, date string, media_type string, is_truncated boolean,
+    http_headers string, payload_bytes bigint, payload_digest string"""
 _RECORDS = """record_type string, record_id string, url string, date string, refers_to string,
     http_headers string, payload_bytes bigint, payload_digest string, is_intact boolean, payload binary"""
 
@@ -45,11 +50,16 @@ def convert_arc_files(
     ``precedence`` stays a response and the others revisit it; a tie goes to the smaller record id.
     Empty and very long payloads are records like any other, and no files give no records. The
     result is the index of the input, which also lists the damaged stretches that were passed over.
+    The folder gets its ``_SUCCESS`` file with the last write.
     """
     files = _files(spark, arc_dir, "arc")
     index = stage(flat_map(files, _index_entries, _INDEX), "arc-index")
-    revisits = Lookup(stage(_revisits_by_file(index, min_revisit_bytes, precedence), "revisits"), "path")
-    write_gzip_members(revisits.join(files), _warc_records, warc_dir, "warc.gz")
+    revisits = stage(_revisits(index, min_revisit_bytes, precedence), "revisits")
+    marks = Lookup(stage(_marks_by_file(revisits), "revisit-marks"), "path")
+    parts = [_gzip_members(wave, _whole_records) for wave in _marked_waves(files, marks)]
+    if marks.row_count > 0:
+        parts.append(_gzip_members(revisits, _revisit_records))
+    _write_members(parts, warc_dir, "warc.gz")
     return index
 
 
@@ -107,7 +117,12 @@ def flat_map(rows: DataFrame, expand: Callable[[Iterable[dict]], Iterable[tuple]
 def write_gzip_members(
     rows: DataFrame, records: Callable[[Iterable[dict]], Iterable[bytes]], path: str, extension: str
 ) -> None:
-    """Write each task's ``records`` to one file, each as its own gzip member, so that a reader can seek to it.
+    """Write each task's ``records`` to one file, each as its own gzip member, so that a reader can seek to it."""
+    _write_members([_gzip_members(rows, records)], path, extension)
+
+
+def _gzip_members(rows: DataFrame, records: Callable[[Iterable[dict]], Iterable[bytes]]) -> DataFrame:
+    """Each of the ``records`` as a gzip member without its last byte.
 
     The text writer brings Spark's commit protocol, but ends every row with a separator. A member's
     last byte is the top byte of its length, zero below 16 MiB, so that zero serves as the separator.
@@ -121,9 +136,16 @@ def write_gzip_members(
                 member += zlib.compress(b"", _GZIP_LEVEL, _GZIP_FORMAT)
             yield (member[:-1],)
 
-    as_text = flat_map(rows, members, "member binary").select(F.col("member").cast("string"))
-    as_text.write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep="\0")
-    _set_extension(rows.sparkSession, path, extension)
+    return flat_map(rows, members, "member binary").select(F.col("member").cast("string"))
+
+
+def _write_members(parts: Sequence[DataFrame], path: str, extension: str) -> None:
+    """Write the parts one after the other into a new folder."""
+    for part in parts:
+        options = {"maxRecordsPerFile": 0, "mapreduce.fileoutputcommitter.marksuccessfuljobs": part is parts[-1]}
+        writer = part.write.mode("error" if part is parts[0] else "append").options(**options)
+        writer.text(path, compression="none", lineSep="\0")
+    _set_extension(parts[0].sparkSession, path, extension)
 
 
 def _set_extension(spark: SparkSession, path: str, extension: str) -> None:
@@ -139,35 +161,62 @@ def _set_extension(spark: SparkSession, path: str, extension: str) -> None:
 def _files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     names = f"*.{{{extension},{extension}.gz}}"
     reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True)
-    return reader.load(folder).select("path", "content")
+    # Spark applies a filter on the metadata column to the listing, and opens only the files that pass.
+    return reader.load(folder).select(F.col("_metadata.file_path").alias("path"), "content")
 
 
 def _index_entries(files: Iterable[dict]) -> Iterator[tuple]:
     for file in files:
-        for capture in read_arc(file["path"], file["content"]):
-            identity = (capture.file, capture.offset, capture.record_type, capture.record_id, capture.url, capture.date)
+        for number, capture in enumerate(read_arc(file["path"], file["content"])):
+            header = (getattr(capture, name) for name in _CAPTURE_FIELDS)
             content = (capture.http_headers.decode("latin-1"), len(capture.payload), digest(capture.payload))
-            yield *identity, *content, capture.is_truncated
+            yield capture.file, number, capture.record_id, *header, *content
 
 
-def _revisits_by_file(index: DataFrame, min_bytes: int, precedence: Sequence[Column | str]) -> DataFrame:
-    """For each file that has revisits, their offsets and originals: at most one entry per record of the file."""
+def _revisits(index: DataFrame, min_bytes: int, precedence: Sequence[Column | str]) -> DataFrame:
+    """The index entries that become revisits, each with its ``original``."""
     is_whole_response = (F.col("record_type") == "response") & ~F.col("is_truncated")
     responses = index.where(is_whole_response & (F.col("payload_bytes") >= min_bytes))
     payload = ["payload_digest", "payload_bytes"]
-    first = F.min(F.struct(F.struct(*precedence), F.struct("record_id", "url", "date").alias("original")))
+    original = F.struct("record_id", "url", "date", "payload_digest").alias("original")
+    first = F.min(F.struct(F.struct(*precedence), original))
     repeated = responses.groupBy(*payload).agg(first["original"].alias("original"), F.count("*").alias("records"))
-    return (
-        join_hot_keys(responses, repeated.where(F.col("records") > 1), payload)
-        .where(F.col("record_id") != F.col("original.record_id"))
-        .groupBy("path")
-        .agg(F.collect_list(F.struct("offset", "original")).alias("revisits"))
-    )
+    with_original = join_hot_keys(responses, repeated.where(F.col("records") > 1).drop("records"), payload)
+    return with_original.where(F.col("record_id") != F.col("original.record_id"))
+
+
+def _marks_by_file(revisits: DataFrame) -> DataFrame:
+    """For each file that has revisits, a sparse bit set of their numbers: a map from n // 64 to 64 bits."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("number") % 64).cast("int"))
+    words = revisits.groupBy("path", F.shiftright("number", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return words.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("marks"))
+
+
+def _marked_waves(files: DataFrame, marks: Lookup) -> list[DataFrame]:
+    """The files with their marks, in as many waves as it takes to broadcast each wave's marks.
+
+    A wave is planned at half the limit and then measured. Its files are shuffled only if it is still
+    too large, or if broadcasts are switched off.
+    """
+    limit = MAX_BROADCAST_BYTES.of(files.sparkSession)
+    if marks.fits_broadcast or limit <= 0:
+        return [marks.join(files)]
+    count = min(math.ceil(2 * marks.byte_count / limit), marks.row_count)
+    waves = (F.pmod(F.xxhash64("path"), F.lit(count)) == wave for wave in range(count))
+    return [Lookup(marks.table.where(in_wave), "path").join(files.where(in_wave)) for in_wave in waves]
 
 
-def _warc_records(files: Iterable[dict]) -> Iterator[bytes]:
+def _whole_records(files: Iterable[dict]) -> Iterator[bytes]:
     for file in files:
-        originals = {revisit["offset"]: revisit["original"] for revisit in file["revisits"] or ()}
-        for capture in read_arc(file["path"], file["content"]):
-            if capture.record_type != DAMAGED:
-                yield warc_record(capture, originals.get(capture.offset))
+        marks = dict(file["marks"] or ())
+        for number, capture in enumerate(read_arc(file["path"], file["content"])):
+            word, bit = divmod(number, 64)
+            if capture.record_type != DAMAGED and not marks.get(word, 0) >> bit & 1:
+                yield warc_record(capture)
+
+
+def _revisit_records(revisits: Iterable[dict]) -> Iterator[bytes]:
+    for entry in revisits:
+        header = {name: entry[name] for name in _CAPTURE_FIELDS}
+        capture = Capture(entry["path"], **header, http_headers=entry["http_headers"].encode("latin-1"))
+        yield warc_record(capture, entry["original"])
