@@ -69,7 +69,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """
     index = stage(_item_windows(benchmark, matching), "benchmark-windows")
     widths = [row.width for row in index.select("width").distinct().collect()] or [matching.window]
-    windows = _passing_bit_filter(_windows(docs, widths, matching), index).select(
+    windows = _passing_bit_filter(_windows(docs, widths), index).select(
         "key", DOC_ID, "at", "window", *(_cut(name, matching.window).alias(name) for name in ("words", "kinds"))
     )
     tokens = _consistent_tokens(join_hot_keys(windows, index, "window"), matching)
@@ -137,10 +137,15 @@ def _cut(name: str, width: int) -> Column:
     return F.slice(name, F.col("at") + 1, width)
 
 
-def _window_hash(words: Sequence[Column], kinds: Sequence[Column], matching: Matching) -> Column:
-    literals = sum(flag(kind.isNull() & word.isNotNull()) for kind, word in zip(kinds, words))
-    template = F.xxhash64(*map(F.coalesce, kinds, words))
-    return F.when(literals >= matching.min_literals, template).otherwise(F.xxhash64(*words))
+def _token_hashes(tokens: Column) -> Column:
+    return F.transform(tokens, lambda token: F.xxhash64(token))
+
+
+def _template(words: Column, kinds: Column, matching: Matching) -> Column:
+    """A window with its placeholders put in, or as it is if too few ordinary words would be left."""
+    literals = F.size(words) - F.size(F.array_compact(kinds))
+    typed = F.zip_with(kinds, words, lambda kind, word: F.coalesce(kind, word))
+    return F.when(literals >= matching.min_literals, typed).otherwise(words)
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -152,30 +157,39 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumns({"item_tokens": F.size("words"), "width": F.least(F.size("words"), F.lit(matching.window))})
         .where(F.col("item_tokens") >= matching.min_item_tokens)
     )
-    words, kinds = _window_of("words", matching.window), _window_of("kinds", matching.window)
-    nameless = [F.when(kind != _NAME, kind) for kind in kinds]
-    hashes = F.array(_window_hash(words, kinds, matching), _window_hash(words, nameless, matching), F.xxhash64(*words))
+    words, kinds = _cut("words", matching.window), _cut("kinds", matching.window)
+    nameless = F.transform(kinds, lambda kind: F.when(kind != _NAME, kind))
+    forms = (_template(words, kinds, matching), _template(words, nameless, matching), words)
+    hashes = F.array(*(F.xxhash64(_token_hashes(form)) for form in forms))
     return items.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("item_tokens") - F.col("width")))).select(
         ITEM_ID,
         "item_tokens",
         "width",
         F.col("at").alias("item_at"),
-        _cut("words", matching.window).alias("item_words"),
+        words.alias("item_words"),
         F.explode(F.array_distinct(hashes)).alias("window"),
     )
 
 
-def _windows(docs: DataFrame, widths: Sequence[int], matching: Matching) -> DataFrame:
-    """Each window as a template, and also word for word if it has a name: any word may be capitalised."""
-    hashes = []
+def _windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each window word for word, since any word may be capitalised, and as a template if it has slots.
+
+    A token is hashed once, and not again for each window that it lies in.
+    """
+    typed = F.zip_with("kinds", "verbatim", lambda kind, word: F.when(kind.isNull(), word).otherwise(F.xxhash64(kind)))
+    hashes, forms = {}, []
     for width in widths:
-        words, kinds = _window_of("words", width), _window_of("kinds", width)
-        hashes += [_window_hash(words, kinds, matching), F.when(F.lit(_NAME).isin(kinds), F.xxhash64(*words))]
+        hashes |= {f"{form}_{width}": F.xxhash64(*_window_of(form, width)) for form in ("verbatim", "template")}
+        verbatim, template = F.col(f"verbatim_{width}"), F.col(f"template_{width}")
+        forms += [verbatim, F.when(template != verbatim, template)]
     return (
         docs.select(DOC_ID, TEXT, row_key(TEXT).alias("key"))
         .select(DOC_ID, "key", _canonical_form())
-        .select("*", F.posexplode("words").alias("at", "first_word"))
-        .withColumn("window", F.explode(F.array(*hashes)))
+        .withColumn("verbatim", _token_hashes(F.col("words")))
+        .withColumn("template", typed)
+        .select("*", F.posexplode("verbatim").alias("at", "first_word"))
+        .withColumns(hashes)
+        .withColumn("window", F.explode(F.array(*forms)))
     )
 
 
