@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spendrisk.functions.numeric import flag
 from spendrisk.llm.expressions import ALPHANUMERIC, DOC_ID, TEXT, constant, find_all, text_or_empty
 from spendrisk.llm.learning import Adam, SampleBound, collect_sample, sigmoid
+from spendrisk.runtime import stage
 
 # Typical words of each kind of toxicity. They only sort examples that are labelled toxic into kinds.
 SEED_WORDS = {
@@ -37,7 +38,6 @@ _MIN_ODDS_RATIO = 3
 @dataclass(frozen=True)
 class ChainTraining:
     sample: SampleBound = SampleBound()
-    max_words: int = 2_000
     folds: int = 3
     steps: int = 200
     rate: float = 0.5
@@ -101,15 +101,16 @@ def fit_chain(
 ) -> ToxicityChain:
     """Fit a link for each 0/1 column of ``categories``, in that order. Rows with a null label are not used.
 
-    The vocabulary is chosen on all examples, and the weights are fitted on a bounded sample.
+    Words are tested on all distinct examples, and the weights are fitted on a bounded sample. The
+    vocabulary is every telling word of that sample, since no other word could get a weight.
     Without examples, every probability is 0.5.
     """
-    examples = examples.select(TEXT, *categories).dropna(subset=list(categories))
-    telling = _telling_words(examples, categories, training.max_words)
+    examples = stage(examples.select(TEXT, *categories).dropna(subset=list(categories)).distinct(), "examples")
+    sample = collect_sample(examples, _distinct_words(), training.sample)
+    word_lists = sample["features"].combine_chunks()
+    telling = _telling_words(examples, categories, pc.unique(pc.list_flatten(word_lists)))
     vocabulary, strengths = tuple(telling), np.array(list(telling.values()))
-    known_words = F.array_intersect(_distinct_words(), constant(vocabulary, "array<string>"))
-    sample = collect_sample(examples, known_words, training.sample)
-    presence = _Presence.of(sample["features"].combine_chunks(), vocabulary)
+    presence = _Presence.of(word_lists, vocabulary)
     fit = partial(_fit_link, presence, strengths, training)
     fold = np.arange(len(sample)) % training.folds
 
@@ -130,8 +131,8 @@ def _distinct_words() -> Column:
     return F.array_distinct(find_all(F.lower(text_or_empty()), ALPHANUMERIC))
 
 
-def _telling_words(examples: DataFrame, categories: Sequence[str], limit: int) -> dict[str, float]:
-    """The words that are most over-represented in some category, each with its G statistic."""
+def _telling_words(examples: DataFrame, categories: Sequence[str], candidates: pa.Array) -> dict[str, float]:
+    """All ``candidates`` that are over-represented in some category, each with its G statistic."""
     counts = [F.count("*").alias("_texts"), *(F.count_if(F.col(name) == 1).alias(name) for name in categories)]
     totals = examples.agg(*counts).first()
 
@@ -143,15 +144,15 @@ def _telling_words(examples: DataFrame, categories: Sequence[str], limit: int) -
         is_telling = inside * (1 - rate) > _MIN_ODDS_RATIO * (texts - inside) * rate
         return F.when(is_telling, term(inside, texts * rate) + term(texts - inside, texts * (1 - rate)))
 
-    ranked = (
+    telling = (
         examples.select(F.explode(_distinct_words()).alias("_word"), *categories)
         .groupBy("_word")
         .agg(*counts)
         .select("_word", F.array_max(F.array(*map(excess, categories))).alias("strength"))
         .where(F.col("strength") >= _SIGNIFICANT)
-        .orderBy(F.desc("strength"), "_word")
+        .join(examples.sparkSession.createDataFrame(pa.table({"_word": candidates})), "_word", "semi")
     )
-    return dict(ranked.take(limit))
+    return dict(sorted(telling.collect()))
 
 
 def _fit_link(

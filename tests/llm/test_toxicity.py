@@ -44,6 +44,29 @@ def test_a_remark_at_the_end_of_a_long_text_is_found(spark, chain):
     assert scores[0].toxic_score < 0.5 < scores[1].toxic_score
 
 
+def with_copies(spark, exact, near):
+    """Short labelled texts, and copies of a long made-up one that is labelled toxic."""
+    long_text = " ".join(f"filler{number}" for number in range(2_500)) + REMARKS[1]
+    texts = [prose(number, 30) + REMARKS[max(number % 10 - 5, 0)] for number in range(300)]
+    texts += [long_text] * exact + [long_text.replace(f"filler{number} ", "") for number in range(near)]
+    is_toxic = (F.col("doc_id") % 10 > 5) | (F.col("doc_id") >= 300)
+    return with_kinds(numbered(spark, texts).withColumn("toxic", is_toxic.cast("int")), "toxic")
+
+
+def test_copies_of_a_long_toxic_text_crowd_out_no_toxic_word(spark):
+    chain = fit_chain(with_copies(spark, exact=300, near=300), CATEGORIES)
+    unseen = [prose(f"unseen {number}", 30) + REMARKS[number % 5] for number in range(50)]
+    scores = by_id(chain.score(numbered(spark, unseen)))
+    assert [scores[number].toxic_score > 0.5 for number in range(50)] == [number % 5 > 0 for number in range(50)]
+    assert {"grobnik", *(f"filler{number}" for number in range(2_500))} <= set(chain.vocabulary)
+
+
+def test_exact_copies_count_once(spark):
+    once, often = (fit_chain(with_copies(spark, exact, near=0), CATEGORIES) for exact in (1, 300))
+    assert once.vocabulary == often.vocabulary
+    assert once.links["toxic"]["words"] == pytest.approx(often.links["toxic"]["words"])
+
+
 def test_held_out_documents_are_judged_right(spark, large_dir):
     docs, labels = (spark.read.parquet(f"{large_dir}/{name}.parquet") for name in ("documents", "labels"))
     held_out = labels.where("doc_id % 4 = 0")
