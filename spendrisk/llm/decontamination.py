@@ -46,9 +46,9 @@ _FILTER_WORDS = 2**21
 class Matching:
     """A document leaks an item if it matches ``min_tokens`` of its tokens, or ``min_coverage`` of them.
 
-    A window with fewer than ``min_literals`` ordinary words says too little as a template, and has
-    to match word for word. An item shorter than ``window`` is one window; under ``min_item_tokens``
-    it could stand in any text, and is not searched for.
+    A match with fewer than ``min_literals`` ordinary words in all its windows together says too little
+    as a template, and has to be word for word. An item shorter than ``window`` is one window; under
+    ``min_item_tokens`` it could stand in any text, and is not searched for.
     """
 
     window: int = 8
@@ -141,11 +141,14 @@ def _token_hashes(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.xxhash64(token))
 
 
+def _has_literals(kinds: Column, matching: Matching) -> Column:
+    return F.size(F.filter(kinds, F.isnull)) >= matching.min_literals
+
+
 def _template(words: Column, kinds: Column, matching: Matching) -> Column:
-    """A window with its placeholders put in, or as it is if too few ordinary words would be left."""
-    literals = F.size(words) - F.size(F.array_compact(kinds))
+    """A whole item with its placeholders put in, or as it is if too few ordinary words would be left."""
     typed = F.zip_with(kinds, words, lambda kind, word: F.coalesce(kind, word))
-    return F.when(literals >= matching.min_literals, typed).otherwise(words)
+    return F.when(_has_literals(kinds, matching), typed).otherwise(words)
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -157,16 +160,17 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumns({"item_tokens": F.size("words"), "width": F.least(F.size("words"), F.lit(matching.window))})
         .where(F.col("item_tokens") >= matching.min_item_tokens)
     )
-    words, kinds = _cut("words", matching.window), _cut("kinds", matching.window)
+    words, kinds = F.col("words"), F.col("kinds")
     nameless = F.transform(kinds, lambda kind: F.when(kind != _NAME, kind))
-    forms = (_template(words, kinds, matching), _template(words, nameless, matching), words)
-    hashes = F.array(*(F.xxhash64(_token_hashes(form)) for form in forms))
+    templates = {"typed": _template(words, kinds, matching), "nameless": _template(words, nameless, matching)}
+    items = items.withColumns(templates)
+    hashes = F.array(*(F.xxhash64(_token_hashes(_cut(form, matching.window))) for form in (*templates, "words")))
     return items.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("item_tokens") - F.col("width")))).select(
         ITEM_ID,
         "item_tokens",
         "width",
         F.col("at").alias("item_at"),
-        words.alias("item_words"),
+        _cut("words", matching.window).alias("item_words"),
         F.explode(F.array_distinct(hashes)).alias("window"),
     )
 
@@ -205,6 +209,8 @@ def _consistent_tokens(hits: DataFrame, matching: Matching) -> DataFrame:
     """The matched tokens of the alignments whose slots pair item and document values one to one, or nearly.
 
     An alignment is the hits of one item at one ``shift``, so it holds no more tokens than the item.
+    It needs ``min_literals`` ordinary words as a whole. If it fails as a whole, the windows that say
+    enough on their own are judged without the rest, so stray slots beside a copy do not hide it.
     """
 
     def token(item_word: Column, ahead: Column) -> Column:
@@ -215,7 +221,7 @@ def _consistent_tokens(hits: DataFrame, matching: Matching) -> DataFrame:
             F.get("words", ahead).alias("word"),
         )
 
-    def is_consistent(slots: Column) -> Column:
+    def pair_up(slots: Column) -> Column:
         def distinct(*fields: str) -> Column:
             values = F.transform(slots, lambda slot: F.concat_ws(" ", *map(slot.getField, fields)))
             return F.size(F.array_distinct(values))
@@ -223,10 +229,19 @@ def _consistent_tokens(hits: DataFrame, matching: Matching) -> DataFrame:
         conflicts = 2 * distinct("item_word", "word") - distinct("item_word") - distinct("word")
         return F.size(slots) - conflicts >= F.size(slots) * matching.min_consistency
 
+    def is_consistent(tokens: Column) -> Column:
+        return let(F.filter(tokens, lambda matched: matched.kind.isNotNull()), pair_up)
+
+    words, kinds = (F.slice(name, 1, F.col("width")) for name in ("words", "kinds"))
+    whole, firm = F.col("whole"), F.col("firm")
+    counted = F.when(_has_literals(whole.kind, matching) & is_consistent(whole), whole).when(is_consistent(firm), firm)
     return (
-        hits.withColumn("token", F.explode(F.transform("item_words", token)))
+        hits.withColumn("is_firm", (words == F.col("item_words")) | _has_literals(kinds, matching))
+        .withColumn("token", F.explode(F.transform("item_words", token)))
         .groupBy("key", DOC_ID, ITEM_ID, "item_tokens", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("token").alias("tokens"))
-        .where(let(F.filter("tokens", lambda matched: matched.kind.isNotNull()), is_consistent))
-        .select("key", DOC_ID, ITEM_ID, "item_tokens", "shift", F.inline("tokens"))
+        .agg(
+            F.collect_set("token").alias("whole"),
+            F.collect_set(F.when(F.col("is_firm"), F.col("token"))).alias("firm"),
+        )
+        .select("key", DOC_ID, ITEM_ID, "item_tokens", "shift", F.inline(counted))
     )

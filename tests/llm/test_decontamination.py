@@ -12,6 +12,8 @@ QUESTION = (
     "{0} carries {2} {4} of apples to the market and gives {1} a bag of {3} {4}. "
     "How many {4} does {0} have left after meeting {1} there?"
 )
+RACE = "{0} runs {2} km in {3} minutes. {1} runs {4} km in {5} minutes. Who is faster?"
+SERIES = "{} which of these is prime"
 ITEMS = [
     (1, QUESTION.format("Tom", "Ann", 12, 5, "kg")),
     (2, "which river runs through old towns"),
@@ -20,6 +22,8 @@ ITEMS = [
     (5, None),
     (6, ""),
     (7, QUESTION.format("Tom", "Ann", 12, 5, "kg")),
+    (8, RACE.format("Tom", "Ann", 5, 30, 8, 40)),
+    (9, SERIES.format(list(range(10, 30)))),
 ]
 
 # A passage, and the item that it leaks with the number of its changed slots.
@@ -44,6 +48,14 @@ CASES = {
     "a list of names": (ITEMS[2][1], (3, 0)),
     "a list of other names": ("Lima Quito Cairo Accra Delhi Hanoi Seoul Tokyo Manila", None),
     "an item too short to search for": (ITEMS[3][1], None),
+    "dense slots with other numbers": (RACE.format("Tom", "Ann", 6, 35, 9, 45), (8, 4)),
+    "dense slots with other names too": (RACE.format("Ida", "Joe", 6, 35, 9, 45), (8, 6)),
+    "dense slots in lower case": (RACE.format("Tom", "Ann", 6, 35, 9, 45).lower(), (8, 4)),
+    "dense slots filled inconsistently": (RACE.format("Ida", "Ida", 7, 7, 7, 7), None),
+    "windows of nothing but slots": (SERIES.format(list(range(50, 70))), (9, 20)),
+    "other numbers without the question": (str(list(range(50, 70))), None),
+    "other numbers with three ordinary words": (f"{list(range(50, 70))} which of these", None),
+    "copied numbers beside other numbers": (str([*range(10, 24), *range(50, 56)]), (9, 0)),
 }
 
 
