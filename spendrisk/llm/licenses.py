@@ -1,8 +1,8 @@
 """Find licences in documents, by the Dice coefficient over word bigrams.
 
 A licence may be a whole document or one sentence of it, so each sentence, line, paragraph and run
-of legal-looking lines is compared, and so is the whole text. Two exact bounds spare most
-comparisons: a passage must have about a template's number of bigrams, and one of a few anchor
+of legal-looking lines or sentences is compared, and so is the whole text. Two exact bounds spare
+most comparisons: a passage must have about a template's number of bigrams, and one of a few anchor
 words. All of it is built-in expressions in one scan, without a shuffle.
 """
 
@@ -21,9 +21,12 @@ from spendrisk.llm.license_templates import TEMPLATES, Template
 from spendrisk.runtime import small_table
 
 _TEMPLATE_TYPE = "array<struct<license string, form string, bigrams array<string>, fewest int, most int>>"
-# A line looks legal if this share of its words occurs in the templates.
+# A line or sentence looks legal if this share of its words occurs in the templates.
 _LEGAL_SHARE = 0.6
 _BREAK = "\x1e"
+_AFTER_STOP = r"(?<=[.!?])"
+# So many words tell where a template of several sentences begins.
+_OPENING_WORDS = 5
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.85) -> DataFrame:
@@ -60,19 +63,31 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.filter(pairs, F.isnotnull))
 
 
+def _has_sentences(text: Column) -> Column:
+    return text.rlike(rf"{_AFTER_STOP}\s+\S")
+
+
 @dataclass(frozen=True)
 class _Catalogue:
-    """The templates as constants of the plan. Each has the ``fewest`` and ``most`` bigrams that a match can have."""
+    """The templates as constants of the plan. Each has the ``fewest`` and ``most`` bigrams that a match can have.
+
+    For those of several sentences, ``openings`` is a pattern of the places where one begins, and
+    ``fewest_in_run`` is the least of their ``fewest``.
+    """
 
     templates: Column
     anchors: Column
     vocabulary: Column
+    openings: str
+    fewest_in_run: int
     min_dice: float
 
     @classmethod
     def of(cls, spark: SparkSession, templates: Sequence[Template], min_dice: float) -> _Catalogue:
         table = small_table(spark, map(vars, templates), "license string, form string, text string")
-        rows = table.select("license", "form", let(_words(F.col("text")), _bigrams).alias("bigrams")).collect()
+        first_words = F.array_join(F.slice(_words(F.col("text")), 1, _OPENING_WORDS), r"[^\p{L}\p{N}]+")
+        opening = F.when(_has_sentences(F.col("text")), first_words).alias("opening")
+        rows = table.select("license", "form", let(_words(F.col("text")), _bigrams).alias("bigrams"), opening).collect()
         ratio = Fraction(str(min_dice)) / (2 - Fraction(str(min_dice)))
         entries, anchors, vocabulary = [], set(), set()
         for row in (row for row in rows if row.bigrams):
@@ -85,7 +100,10 @@ class _Catalogue:
             while len(free := [pair for pair in pairs if anchors.isdisjoint(pair)]) >= fewest:
                 anchors.add(max((word for pair in free for word in pair), key=len))
         word_lists = (constant(sorted(words), "array<string>") for words in (anchors, vocabulary))
-        return cls(constant(entries, _TEMPLATE_TYPE), *word_lists, min_dice)
+        long_forms = [entry for entry in entries if entry["opening"]]
+        openings = "|".join(sorted({entry["opening"] for entry in long_forms})) or "^"
+        fewest_in_run = min((entry["fewest"] for entry in long_forms), default=0)
+        return cls(constant(entries, _TEMPLATE_TYPE), *word_lists, f"(?iu)(?={openings})", fewest_in_run, min_dice)
 
     def matches(self, text: Column) -> Column:
         passages = F.when(self._has_anchor(text), F.filter(self._passages(text), self._has_anchor))
@@ -102,8 +120,18 @@ class _Catalogue:
         lines = F.split(text, "\n")
         marked = F.transform(lines, lambda line: F.when(let(_words(line), self._looks_legal), line).otherwise(_BREAK))
         runs = F.split(F.array_join(marked, "\n"), f"\n?{_BREAK}\n?")
-        sentences, paragraphs = F.split(text, r"(?<=[.!?])\s+"), F.split(text, r"\n[^\p{L}\p{N}\n]*\n")
-        return F.array_distinct(F.concat(sentences, lines, paragraphs, runs, F.array(text)))
+        sentences, paragraphs = F.split(text, rf"{_AFTER_STOP}\s+"), F.split(text, r"\n[^\p{L}\p{N}\n]*\n")
+        # A licence may follow another, or words without a full stop, so a run may also begin at its opening.
+        parts = F.array_distinct(F.concat(F.array(text), F.split(text, self.openings)))
+        sentence_runs = F.flatten(F.transform(parts, self._sentence_runs))
+        return F.array_distinct(F.concat(sentences, lines, paragraphs, runs, sentence_runs, F.array(text)))
+
+    def _sentence_runs(self, text: Column) -> Column:
+        """Runs keep the space between their sentences, because nested passages are told by their text."""
+        sentences = F.split(text, rf"{_AFTER_STOP}(?=\s)")
+        marked = F.transform(sentences, lambda one: F.when(let(_words(one), self._looks_legal), one).otherwise(_BREAK))
+        runs = F.filter(F.split(F.array_join(marked, ""), rf"{_BREAK}+\s*"), _has_sentences)
+        return F.filter(runs, lambda run: F.size(let(_words(run), _bigrams)) >= self.fewest_in_run)
 
     def _best_match(self, passage: Column) -> Column:
         def best(bigrams: Column) -> Column:

@@ -45,6 +45,26 @@ def test_licences_are_found_as_comments_inside_other_text(spark):
     assert [found[number].licenses for number in range(len(texts))] == [[name] for name in LONG_FORMS]
 
 
+def in_one_line(passage):
+    return " ".join(f"{prose(0, 600)} {passage} {prose(1, 600)}".split())
+
+
+@pytest.mark.parametrize("before", ["", prose(2, 200).replace(".", "")], ids=["after a full stop", "after none"])
+def test_licences_are_found_in_the_middle_of_a_long_line(spark, before):
+    texts = [in_one_line(f"{before} {text}") for text in LONG_FORMS.values()]
+    found = by_id(scan_licenses(numbered(spark, texts)))
+    matches = [[(match.license, match.dice) for match in found[number].matches] for number in range(len(texts))]
+    assert matches == [[(name, 1.0)] for name in LONG_FORMS]
+
+
+def test_neighbours_in_one_line_are_told_apart(spark):
+    notices = "Licensed under a Creative Commons Attribution 4.0 International License. All rights reserved."
+    texts = [in_one_line(f"{LONG_FORMS['MIT']} {LONG_FORMS['BSD-3-Clause']}"), in_one_line(notices)]
+    found = by_id(scan_licenses(numbered(spark, texts)))
+    assert found[0].licenses == ["BSD-3-Clause", "MIT"]
+    assert found[1].licenses == ["CC-BY-4.0", "LicenseRef-All-Rights-Reserved"]
+
+
 def test_every_notice_of_a_long_text_is_listed(spark):
     text = f"All rights reserved.\n{prose(0, 60_000)} RELEASED UNDER THE MIT LICENCE. {prose(1)}"
     found = scan_licenses(numbered(spark, [text])).first()
