@@ -15,7 +15,7 @@ from spendrisk.plans.training import train
 from spendrisk.queries import models
 from spendrisk.sources.datasets import transactions
 from tests import brute_force, tables
-from tests.support import FEW_TREES, assert_same_rows
+from tests.support import FEW_TREES, assert_same_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,12 @@ def test_contributions_equal_a_walk_down_every_tree(spark, training, tmp_path):
         assert found.base_score + credits.sum() == pytest.approx(found.impulse_risk_score, abs=0.051)
 
 
+def test_explaining_takes_one_walk_and_no_row_per_tree(training):
+    plan = plan_of(explain_scores(training.forest, training.rows))
+    assert not any(step in plan for step in ("Generate", "Join", "Aggregate", "Exchange"))
+    assert plan.count("vote_on_batch(") == 1
+
+
 def test_the_audit_counts_held_out_errors_per_group(training):
     def probabilities(rows):
         return dict(training.forest.predict(rows).select("txn_id", "probability").collect())
