@@ -7,7 +7,9 @@ import pytest
 from spendrisk.plans import feed
 from spendrisk.queries import evaluation, features, habits, labels, loading, portfolio
 from spendrisk.scaling import limits
-from tests.support import configured, plan_of
+from spendrisk.sources.table import Table
+from tests import tables
+from tests.support import assert_same_rows, configured, plan_of
 
 SLICED = {limits.MIN_SLICE_ROWS.setting: 50}
 
@@ -84,6 +86,21 @@ def test_a_large_feed_is_merged_with_two_shuffles_of_the_stored_rows(spark, tigh
     assert not any("_salt" in plan or "Broadcast" in plan for plan in plans)
 
 
+def test_a_large_feed_that_restates_few_rows_shuffles_only_stored_ids(spark, tmp_path, monkeypatch):
+    plans, stage, stored = [], feed.stage, tables.transactions()
+    monkeypatch.setattr(feed, "stage", lambda rows, name: (plans.append(plan_of(rows)), stage(rows, name))[1])
+
+    def merged(folder):
+        table = Table(spark, str(tmp_path / folder), ["txn_id"])
+        table.replace(tables.frame(spark, "card_txns", stored))
+        return feed.merge_feed(table, tables.frame(spark, "txn_feed", tables.feed(stored))).collect()
+
+    with configured(spark, {limits.MAX_BROADCAST_BYTES.setting: 2_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        large = merged("large")
+    assert re.findall(r"(\w+Join) .*LeftSemi", plans[0]) == ["BroadcastHashJoin"]
+    assert_same_rows(large, merged("small"))
+
+
 def test_sliced_features_read_the_transactions_four_times(spark, awkward_dir, monkeypatch):
     plans, frame = [], type(spark.range(0))
 
